@@ -13,11 +13,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from srcprov.functions import tlsh
 
+# Ship the kernel to the executors inside the task, so workers need only
+# NumPy and pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(tlsh)
+
 MIN_SIZE = tlsh.MIN_SIZE
 # 0x5555555555555555: the low bit of every 2-bit body code
 LOW_BITS = 0x5555555555555555
@@ -32,13 +37,18 @@ def distinct_contents(df: DataFrame, sha: str = "sha256", content: str = "conten
     return df.select(sha, content).dropDuplicates([sha])
 
 
-def _digest_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        parts = tlsh.digest_batch(list(pdf["content"]))
-        yield pd.DataFrame({
-            "sha256": pdf["sha256"].values,
-            "digest": [p[0] if p else None for p in parts],
-        })
+def _digest_job():
+    kernel = tlsh.digest_batch
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            parts = kernel(list(pdf["content"]))
+            yield pd.DataFrame({
+                "sha256": pdf["sha256"].values,
+                "digest": [p[0] if p else None for p in parts],
+            })
+
+    return run
 
 
 def content_digests(contents: DataFrame) -> DataFrame:
@@ -51,7 +61,7 @@ def content_digests(contents: DataFrame) -> DataFrame:
     size = F.octet_length("content")
     big = contents.where(size >= MIN_SIZE).select("sha256", "content")
     small = contents.where(size < MIN_SIZE).select("sha256", F.lit(None).cast("string").alias("digest"))
-    return big.mapInPandas(_digest_batches, "sha256 string, digest string").unionByName(small)
+    return big.mapInPandas(_digest_job(), "sha256 string, digest string").unionByName(small)
 
 
 def _nib(hex_col: Column, pos: int) -> Column:

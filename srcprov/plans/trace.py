@@ -140,4 +140,3 @@ def build_manifest(inputs: DataFrame, tree: DataFrame) -> DataFrame:
     return ops.build_manifest(inputs, tree)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession", "ops", "Tables"}]

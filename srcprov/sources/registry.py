@@ -34,7 +34,9 @@ def load_repos(registry: DataFrame) -> DataFrame:
         F.when(bad, F.raise_error(F.concat(F.lit("registry section without repo_url or project: "),
                                            F.coalesce(F.col("section"), F.lit("?")))))
         .otherwise(F.col("project")).alias("project"),
-        "repo_url",
+        # the check also sits on repo_url, the join key, so pruning cannot drop it
+        F.when(bad, F.raise_error(F.lit("registry project section without repo_url")))
+        .otherwise(F.col("repo_url")).alias("repo_url"),
         "priority",
         F.coalesce("enabled", F.lit(False)).alias("enabled"),
         F.coalesce("trusted", F.lit(False)).alias("trusted"),
