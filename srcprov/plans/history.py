@@ -16,7 +16,7 @@ from srcprov.sources.tables import Tables
 
 
 def _fp(t: Tables) -> DataFrame:
-    return ingest.fingerprints(t.file_versions, t.numstat_lines, repo_dim(t.repo_registry))
+    return ingest.fingerprints(t.file_versions, t.numstat_lines, repo_dim(t.repo_registry, strict=True))
 
 
 def _status(t: Tables) -> DataFrame:

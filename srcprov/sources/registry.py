@@ -44,12 +44,17 @@ def load_repos(registry: DataFrame) -> DataFrame:
     )
 
 
-def repo_dim(registry: DataFrame) -> DataFrame:
+def repo_dim(registry: DataFrame, strict: bool = False) -> DataFrame:
     """One row per registered repo_url (a URL may sit in several sections).
 
     priority = lowest number (null only if every section lacks one),
     trusted/enabled = any section says so, ignore_dirs = union of entries.
+    With ``strict`` a project section without repo_url or project fails the
+    job (the ingest requires a clean registry); otherwise such a section,
+    which can match no repository, is skipped.
     """
+    if not strict:
+        registry = registry.where(F.col("repo_url").isNotNull() & F.col("project").isNotNull())
     return (
         load_repos(registry)
         .groupBy("repo_url")
