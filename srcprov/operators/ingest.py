@@ -73,10 +73,20 @@ def first_seen(rows: DataFrame) -> DataFrame:
     return j.where(~F.col("is_merge") | (order == F.col("first"))).drop("first")
 
 
-def fingerprints(file_versions: DataFrame, numstat_lines: DataFrame, repos: DataFrame) -> DataFrame:
-    """The fingerprint table: one row per kept file version of every revision."""
+def fingerprints(file_versions: DataFrame, numstat_lines: DataFrame, repos: DataFrame,
+                 with_digest: bool = True) -> DataFrame:
+    """The fingerprint table: one row per kept file version of every revision.
+
+    Jobs that only need keys and hashes (compaction, duplicate keys) pass
+    ``with_digest=False`` and skip the digest job.
+    """
     rows = versions(file_versions)
     kept = first_seen(kept_rows(rows, numstat_lines, repos))
+    if not with_digest:
+        return kept.select(
+            "repo_url", "revision", "filepath", paths.basename(F.col("filepath")).alias("filename"), "project", "sha256",
+            F.lit(None).cast("string").alias("digest"),
+            F.when(F.col("is_merge"), "merge").otherwise("normal").alias("revision_type"), "blob_id")
     contents = file_versions.where((F.col("file_mode") != SYMLINK) & (F.octet_length("content") >= dg.MIN_SIZE)).select(
         sha256_hex(F.col("content")).alias("sha256"), "content").join(
         kept.select("sha256").distinct(), "sha256", "left_semi")

@@ -20,6 +20,7 @@ from srcprov.functions import digest as dg
 from srcprov.functions import paths
 from srcprov.functions.fingerprint import finish, multiset_parts
 from srcprov.functions.hashing import sha256_hex
+from srcprov.session import materialize
 from srcprov.sources.registry import priority_rank, trusted_pairs
 
 # Score of a file that is unmatched or undetermined.
@@ -162,12 +163,12 @@ def verify(files: DataFrame, known_files: DataFrame, package_origins: DataFrame,
              .when(F.coalesce("trusted_hit", F.lit(False)), "exact")
              .when(F.col("n_hits").isNotNull(), "exactuntrusted")
              .when((F.col("size") < dg.MIN_SIZE) | F.col("digest").isNull(), "undetermined"))
-    f = f.withColumn("stage", stage)
+    f = materialize(f.withColumn("stage", stage).drop("content"))
     needing = f.where(F.col("stage").isNull()).select(
         "scan_file_id", "filename", dg.digest_struct(F.col("digest")).alias("d"))
     names = needing.select("filename")
-    cand = with_digests(candidate_versions(ups, names),
-                        up_contents.join(names, "filename", "left_semi").select("sha256", "content"))
+    cand = materialize(with_digests(candidate_versions(ups, names),
+                                    up_contents.join(names, "filename", "left_semi").select("sha256", "content")))
     near = nearest(needing, cand)
     out = f.join(near, "scan_file_id", "left")
     verdict = F.coalesce("stage", F.when(F.col("distance").isNotNull(), "notexact").otherwise("nomatch"))

@@ -15,8 +15,8 @@ from srcprov.sources.registry import repo_dim
 from srcprov.sources.tables import Tables
 
 
-def _fp(t: Tables) -> DataFrame:
-    return ingest.fingerprints(t.file_versions, t.numstat_lines, repo_dim(t.repo_registry, strict=True))
+def _fp(t: Tables, with_digest: bool = False) -> DataFrame:
+    return ingest.fingerprints(t.file_versions, t.numstat_lines, repo_dim(t.repo_registry, strict=True), with_digest)
 
 
 def _status(t: Tables) -> DataFrame:
@@ -31,7 +31,7 @@ def load_repos(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_history(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint table: one row per kept file version."""
-    return _fp(Tables(spark, folder))
+    return _fp(Tables(spark, folder), with_digest=True)
 
 
 def seen_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +173,7 @@ def write_store(spark: SparkSession, folder: str, store: str) -> None:
     Re-running over the same input adds no rows.
     """
     t = Tables(spark, folder)
-    _append_new(_fp(t), f"{store}/fingerprints", ["repo_url", "revision", "filepath"], ["project"])
+    _append_new(_fp(t, with_digest=True), f"{store}/fingerprints", ["repo_url", "revision", "filepath"], ["project"])
     status = _status(t).where(F.col("status").isin("empty", "deleted"))
     _append_new(status, f"{store}/revision_status", ["repo_url", "revision"])
     _append_new(diff_ops.patch_fingerprints(t.diff_lines, t.numstat_lines), f"{store}/patches",

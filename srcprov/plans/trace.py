@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from srcprov.operators import trace as ops
+from srcprov.session import materialize
 from srcprov.sources.tables import Tables
 
 
@@ -25,7 +26,7 @@ class TraceJob:
 
     @property
     def events(self) -> DataFrame:
-        return self._get("events", lambda: ops.parse_trace(self.lines))
+        return self._get("events", lambda: materialize(ops.parse_trace(self.lines)))
 
     @property
     def tree(self) -> DataFrame:
@@ -33,11 +34,11 @@ class TraceJob:
 
     @property
     def cwd(self) -> DataFrame:
-        return self._get("cwd", lambda: ops.carry_cwd(self.events, self.runs))
+        return self._get("cwd", lambda: materialize(ops.carry_cwd(self.events, self.runs)))
 
     @property
     def kinds(self) -> DataFrame:
-        return self._get("kinds", lambda: ops.open_kinds(self.events, self.runs))
+        return self._get("kinds", lambda: materialize(ops.open_kinds(self.events, self.runs)))
 
     @property
     def created(self) -> DataFrame:

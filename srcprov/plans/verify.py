@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from srcprov.operators import diffs as diff_ops
 from srcprov.operators import verify as ops
+from srcprov.session import materialize
 from srcprov.sources.registry import parse_trusted as parse_settings
 from srcprov.sources.registry import repo_dim
 from srcprov.sources.tables import Tables
@@ -32,8 +33,9 @@ class VerifyJob:
     def verdicts(self) -> DataFrame:
         if self._verdicts is None:
             t = self.t
-            self._verdicts = ops.verify(self.files, t.known_files, t.package_origins, t.trust_settings, self.ups,
-                                        ops.upstream_contents(t.file_versions, self.repos))
+            self._verdicts = materialize(ops.verify(
+                self.files, t.known_files, t.package_origins, t.trust_settings, self.ups,
+                ops.upstream_contents(t.file_versions, self.repos)))
         return self._verdicts
 
     def candidates(self) -> DataFrame:
