@@ -174,29 +174,31 @@ def name_contents(file_versions: DataFrame) -> DataFrame:
     return rows.select("project", "filename", "sha256").distinct().join(d, "sha256")
 
 
-def same_name_distances(contents: DataFrame) -> DataFrame:
+def same_name_distances(contents: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """All pairs of distinct same-named contents of a project, with their distance.
 
     The output is quadratic per name by definition; to spread it, each
-    (project, filename) block is cut into sub-blocks of PAIR_BLOCK contents and
-    every pair of sub-blocks is its own join key, so a hot name is many tasks.
+    (project, filename) block is cut into ``nb`` sub-blocks of about
+    ``block`` contents, and every sub-block pair (k1 <= k2) is its own join
+    key, so a hot name is many tasks.  A content of sub-block b joins as the
+    lower side of (b, b..nb-1) and as the upper side of (0..b, b), so each
+    cross-block pair meets exactly once and each sub-block meets itself once.
     """
     c = contents.select("project", "filename", "sha256", dg.digest_struct(F.col("digest")).alias("d"))
-    size = c.groupBy("project", "filename").agg(F.ceil(F.count("*") / PAIR_BLOCK).cast("int").alias("nb"))
+    size = c.groupBy("project", "filename").agg(F.ceil(F.count("*") / block).cast("int").alias("nb"))
     c = c.join(size, ["project", "filename"]).withColumn("blk", F.pmod(F.xxhash64("sha256"), F.col("nb")).cast("int"))
-    others = F.sequence(F.lit(0), F.col("nb") - 1)
-    left = c.select("project", "filename", F.col("sha256").alias("sha_a"), F.col("d").alias("da"), "blk",
-                    F.explode(others).alias("other")).select(
-        "project", "filename", "sha_a", "da", F.least("blk", "other").alias("k1"), F.greatest("blk", "other").alias("k2"),
-        F.col("blk").alias("ba"))
-    right = c.select("project", "filename", F.col("sha256").alias("sha_b"), F.col("d").alias("db"), F.col("blk").alias("bb"),
-                     F.explode(others).alias("other")).select(
-        "project", "filename", "sha_b", "db", "bb", F.least("bb", "other").alias("k1"), F.greatest("bb", "other").alias("k2"))
-    pairs = left.join(right, ["project", "filename", "k1", "k2"]).where(
-        (F.col("sha_a") < F.col("sha_b"))
-        & (((F.col("ba") == F.col("k1")) & (F.col("bb") == F.col("k2")))
-           | ((F.col("ba") == F.col("k2")) & (F.col("bb") == F.col("k1")))))
-    return pairs.select("project", "filename", "sha_a", "sha_b", dg.struct_distance(F.col("da"), F.col("db")).alias("distance"))
+    lower = c.select("project", "filename", F.col("sha256").alias("s1"), F.col("d").alias("d1"),
+                     F.col("blk").alias("k1"), F.explode(F.sequence("blk", F.col("nb") - 1)).alias("k2"))
+    upper = c.select("project", "filename", F.col("sha256").alias("s2"), F.col("d").alias("d2"),
+                     F.col("blk").alias("k2"), F.explode(F.sequence(F.lit(0), "blk")).alias("k1"))
+    pairs = lower.join(upper, ["project", "filename", "k1", "k2"]).where(
+        (F.col("k1") < F.col("k2")) | (F.col("s1") < F.col("s2")))
+    a_first = F.col("s1") < F.col("s2")
+    return pairs.select(
+        "project", "filename",
+        F.when(a_first, F.col("s1")).otherwise(F.col("s2")).alias("sha_a"),
+        F.when(a_first, F.col("s2")).otherwise(F.col("s1")).alias("sha_b"),
+        dg.struct_distance(F.col("d1"), F.col("d2")).alias("distance"))
 
 
 def near_duplicate_groups(contents: DataFrame, distances: DataFrame, limit: int = NEAR_COPY) -> DataFrame:
