@@ -44,3 +44,26 @@ def last_before(df: DataFrame, keys: list[str], pos: str, value: str, out: str,
         .withColumn(out, F.coalesce(F.last(value, ignorenulls=True).over(inside), F.col("__carry")))
         .drop("__chunk", "__carry")
     )
+
+
+def neighbours(df: DataFrame, keys: list[str], pos: str, fields: list[str], chunk: int = CHUNK) -> DataFrame:
+    """Add ``__next`` / ``__prev``: struct of ``fields`` of the following / preceding row of the group by ``pos``.
+
+    Inside a chunk these are ``lead``/``lag``; at a chunk's edge the first row
+    of the next non-empty chunk (or the last row of the previous one) comes
+    from the per-chunk summary, so no window spans a whole group.
+    """
+    row = F.struct(*[F.col(f) for f in fields])
+    base = df.withColumn("__chunk", F.floor(F.col(pos) / chunk))
+    summary = base.groupBy(*keys, "__chunk").agg(
+        F.min_by(row, F.col(pos)).alias("__first"), F.max_by(row, F.col(pos)).alias("__last"))
+    order = Window.partitionBy(*keys).orderBy("__chunk")
+    edges = summary.select(*keys, "__chunk", F.lead("__first").over(order).alias("__after"),
+                           F.lag("__last").over(order).alias("__before"))
+    inside = Window.partitionBy(*keys, "__chunk").orderBy(pos)
+    return (
+        base.join(edges, [*keys, "__chunk"])
+        .withColumn("__next", F.coalesce(F.lead(row).over(inside), F.col("__after")))
+        .withColumn("__prev", F.coalesce(F.lag(row).over(inside), F.col("__before")))
+        .drop("__chunk", "__after", "__before")
+    )

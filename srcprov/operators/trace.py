@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from srcprov.functions import paths
 from srcprov.functions.iterate import fixpoint
-from srcprov.functions.ordered import last_before, running_sums
+from srcprov.functions.ordered import last_before, neighbours, running_sums
 
 # System calls the trace jobs understand.
 CALLS = ["open", "openat", "chdir", "fchdir", "getcwd", "rename", "clone", "vfork"]
@@ -101,14 +101,14 @@ def pair_calls(events: DataFrame) -> DataFrame:
     when that is the resumed half of the same call.  Halves without partner
     give rows with the other side null.
     """
-    w = Window.partitionBy("trace_id", "pid_key").orderBy("line_no")
-    halves = events.where(F.col("phase").isin("unfinished", "resumed")).select(
-        "trace_id", "pid", "pid_key", "line_no", "call", "phase", "arg", "flags", "ret", "resolved", "target",
-        F.lead("phase").over(w).alias("n_phase"), F.lead("call").over(w).alias("n_call"),
-        F.lead("line_no").over(w).alias("n_line"), F.lead("ret").over(w).alias("n_ret"),
-        F.lead("resolved").over(w).alias("n_resolved"),
-        F.lag("phase").over(w).alias("p_phase"), F.lag("call").over(w).alias("p_call"),
-    )
+    halves = neighbours(
+        events.where(F.col("phase").isin("unfinished", "resumed")).select(
+            "trace_id", "pid", "pid_key", "line_no", "call", "phase", "arg", "flags", "ret", "resolved", "target"),
+        ["trace_id", "pid_key"], "line_no", ["phase", "call", "line_no", "ret", "resolved"],
+    ).select("*", F.col("__next.phase").alias("n_phase"), F.col("__next.call").alias("n_call"),
+             F.col("__next.line_no").alias("n_line"), F.col("__next.ret").alias("n_ret"),
+             F.col("__next.resolved").alias("n_resolved"), F.col("__prev.phase").alias("p_phase"),
+             F.col("__prev.call").alias("p_call"))
     paired = (F.col("n_phase") == "resumed") & (F.col("n_call") == F.col("call"))
     starts = halves.where(F.col("phase") == "unfinished").select(
         "trace_id", "pid", "pid_key", F.col("line_no").alias("start_line"),

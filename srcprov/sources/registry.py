@@ -20,6 +20,15 @@ def priority_rank(col: Column) -> Column:
     return F.coalesce(col.cast("bigint"), F.lit(NO_PRIORITY))
 
 
+def _with_defaults(sections: DataFrame, project: Column, repo_url: Column) -> DataFrame:
+    return sections.select(
+        "section", project.alias("project"), repo_url.alias("repo_url"), "priority",
+        F.coalesce("enabled", F.lit(False)).alias("enabled"),
+        F.coalesce("trusted", F.lit(False)).alias("trusted"),
+        F.coalesce("ignore_dirs", F.array().cast("array<string>")).alias("ignore_dirs"),
+    )
+
+
 def load_repos(registry: DataFrame) -> DataFrame:
     """One row per ``project`` section with defaults applied.
 
@@ -29,18 +38,14 @@ def load_repos(registry: DataFrame) -> DataFrame:
     """
     proj = registry.where(F.col("kind") == "project")
     bad = F.col("repo_url").isNull() | F.col("project").isNull()
-    return proj.select(
-        "section",
+    return _with_defaults(
+        proj,
         F.when(bad, F.raise_error(F.concat(F.lit("registry section without repo_url or project: "),
                                            F.coalesce(F.col("section"), F.lit("?")))))
-        .otherwise(F.col("project")).alias("project"),
+        .otherwise(F.col("project")),
         # the check also sits on repo_url, the join key, so pruning cannot drop it
         F.when(bad, F.raise_error(F.lit("registry project section without repo_url")))
-        .otherwise(F.col("repo_url")).alias("repo_url"),
-        "priority",
-        F.coalesce("enabled", F.lit(False)).alias("enabled"),
-        F.coalesce("trusted", F.lit(False)).alias("trusted"),
-        F.coalesce("ignore_dirs", F.array().cast("array<string>")).alias("ignore_dirs"),
+        .otherwise(F.col("repo_url")),
     )
 
 
@@ -50,13 +55,17 @@ def repo_dim(registry: DataFrame, strict: bool = False) -> DataFrame:
     priority = lowest number (null only if every section lacks one),
     trusted/enabled = any section says so, ignore_dirs = union of entries.
     With ``strict`` a project section without repo_url or project fails the
-    job (the ingest requires a clean registry); otherwise such a section,
-    which can match no repository, is skipped.
+    job (the ingest requires a clean registry); otherwise a section without
+    repo_url, which can match no repository, is skipped, and a section
+    without a project name still registers its URL.
     """
-    if not strict:
-        registry = registry.where(F.col("repo_url").isNotNull() & F.col("project").isNotNull())
+    if strict:
+        sections = load_repos(registry)
+    else:
+        sections = _with_defaults(registry.where((F.col("kind") == "project") & F.col("repo_url").isNotNull()),
+                                  F.col("project"), F.col("repo_url"))
     return (
-        load_repos(registry)
+        sections
         .groupBy("repo_url")
         .agg(
             F.min("priority").alias("priority"),
