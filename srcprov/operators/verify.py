@@ -205,7 +205,8 @@ def scorecard(verdicts: DataFrame) -> DataFrame:
 def unknown_files(files: DataFrame, member: DataFrame) -> DataFrame:
     """Scanned files in no known package, ordered by drop, path, id."""
     return files.select("scan_id", "path", "scan_file_id").join(
-        member.where(~F.col("found")).select("scan_file_id"), "scan_file_id").orderBy("scan_id", "path", "scan_file_id")
+        member.where(~F.col("found")).select("scan_file_id"), "scan_file_id").select(
+        "scan_id", "path", "scan_file_id").orderBy("scan_id", "path", "scan_file_id")
 
 
 def untrusted_files(files: DataFrame, trust: DataFrame) -> DataFrame:
