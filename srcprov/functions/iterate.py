@@ -1,8 +1,9 @@
 """Fixpoint loops over DataFrames with lineage cut in the shared checkpoint folder.
 
 Used where the answer is a closure (rename chains, process trees, connected
-components).  Each round is a join of the small frontier against the edge
-table; the driver only asks whether anything changed.
+components).  Each round is a join of the state against the edge table; the
+step marks the rows it changed, so the driver only asks whether the stored
+round holds a marked row (a scan of the checkpoint, no extra join).
 """
 
 from __future__ import annotations
@@ -13,11 +14,14 @@ from pyspark.sql import DataFrame
 
 from srcprov.session import checkpoint_dir
 
+CHANGED = "__changed"
 
-def fixpoint(state: DataFrame, step: Callable[[DataFrame], DataFrame], changed: Callable[[DataFrame, DataFrame], DataFrame],
-             max_rounds: int = 200) -> DataFrame:
-    """Apply ``step`` until ``changed(old, new)`` is empty.
 
+def fixpoint(state: DataFrame, step: Callable[[DataFrame], DataFrame], max_rounds: int = 200) -> DataFrame:
+    """Apply ``step`` until a round changes nothing.
+
+    ``step(cur)`` returns the next state with a boolean column ``__changed``
+    that is true on rows that differ from ``cur`` (new or updated rows).
     Every round's state is checkpointed (reliable, shared folder), so lineage
     and plan size stay constant however many rounds the data needs.
     """
@@ -25,7 +29,7 @@ def fixpoint(state: DataFrame, step: Callable[[DataFrame], DataFrame], changed:
     cur = state.checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = step(cur).checkpoint(eager=True)
-        if changed(cur, nxt).isEmpty():
-            return nxt
-        cur = nxt
+        if nxt.where(CHANGED).isEmpty():
+            return nxt.drop(CHANGED)
+        cur = nxt.drop(CHANGED)
     raise RuntimeError(f"no fixpoint after {max_rounds} rounds")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from srcprov.functions import digest as dg
 from srcprov.functions import paths
 from srcprov.functions.hashing import git_blob_id, sha256_hex
-from srcprov.functions.iterate import fixpoint
+from srcprov.functions.iterate import CHANGED, fixpoint
 from srcprov.functions.quantile import lower_median
+from srcprov.session import materialize
 from srcprov.operators.ingest import SYMLINK, versions
 
 # Late arrival: landing more than this after the commit.
@@ -204,27 +205,32 @@ def same_name_distances(contents: DataFrame, block: int = PAIR_BLOCK) -> DataFra
 def near_duplicate_groups(contents: DataFrame, distances: DataFrame, limit: int = NEAR_COPY) -> DataFrame:
     """Connected components of same-named contents within ``limit`` of each other.
 
-    Min-label propagation: each node takes the least label among itself and
-    its neighbours until nothing changes; the label is the least sha256 of
-    the component.
+    Min-label propagation with pointer jumping: each round a node takes the
+    least label among itself and its neighbours, then the label of that
+    label, so a label travels along a chain of near copies in about
+    log2(length) rounds.  Labels are always nodes of the same component, and
+    the loop ends at a propagation fixpoint, so the final label is the least
+    sha256 of the component.  Nodes and edges are stored once before the
+    loop, so no round recomputes digests or distances.
     """
     key = ["project", "filename"]
-    nodes = contents.select(*key, "sha256").distinct()
+    nodes = materialize(contents.select(*key, "sha256").distinct())
     e = distances.where(F.col("distance") <= limit)
-    edges = e.select(*key, F.col("sha_a").alias("src"), F.col("sha_b").alias("dst")).unionByName(
-        e.select(*key, F.col("sha_b").alias("src"), F.col("sha_a").alias("dst")))
+    edges = materialize(e.select(*key, F.col("sha_a").alias("src"), F.col("sha_b").alias("dst")).unionByName(
+        e.select(*key, F.col("sha_b").alias("src"), F.col("sha_a").alias("dst"))))
     labels = nodes.select(*key, "sha256", F.col("sha256").alias("label"))
 
     def step(cur: DataFrame) -> DataFrame:
         offered = edges.join(cur.select(*key, F.col("sha256").alias("src"), F.col("label").alias("offer")), [*key, "src"])
         best = offered.groupBy(*key, F.col("dst").alias("sha256")).agg(F.min("offer").alias("offer"))
-        return cur.join(best, [*key, "sha256"], "left").select(
-            *key, "sha256", F.least("label", F.coalesce("offer", "label")).alias("label"))
-
-    def changed(old: DataFrame, new: DataFrame) -> DataFrame:
-        return new.join(old, [*key, "sha256", "label"], "left_anti")
-
-    final = fixpoint(labels, step, changed)
+        pulled = cur.join(best, [*key, "sha256"], "left").select(
+            *key, "sha256", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label"))
+        jumped = pulled.join(pulled.select(*key, F.col("sha256").alias("label"), F.col("label").alias("via")),
+                             [*key, "label"], "left")
+        new = F.least("label", F.coalesce("via", "label"))
+        return jumped.select(*key, "sha256", new.alias("label"), (new < F.col("old")).alias(CHANGED))
+
+    final = fixpoint(labels, step)
     sizes = final.groupBy(*key, "label").agg(F.count("*").alias("group_size"))
     return final.join(sizes, [*key, "label"]).select(*key, "sha256", F.col("label").alias("group_id"), "group_size")
 

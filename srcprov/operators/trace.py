@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from srcprov.functions import paths
-from srcprov.functions.iterate import fixpoint
+from srcprov.functions.iterate import CHANGED, fixpoint
 from srcprov.functions.ordered import last_before, neighbours, running_sums
 
 # System calls the trace jobs understand.
@@ -168,12 +168,10 @@ def _jump(links: DataFrame) -> DataFrame:
             F.when(hop, F.col("dist") + F.col("a_dist")).otherwise(F.col("dist")).alias("dist"),
             F.when(own | ~hop, F.col("base")).otherwise(F.col("a_base")).alias("base"),
             F.when(own | ~hop, F.col("rel")).otherwise(F.concat_ws("/", F.col("a_rel"), F.col("rel"))).alias("rel"),
+            hop.alias(CHANGED),
         )
 
-    def changed(old: DataFrame, new: DataFrame) -> DataFrame:
-        return new.join(new.select("trace_id", F.col("child").alias("anc")), ["trace_id", "anc"], "left_semi")
-
-    return fixpoint(links, step, changed)
+    return fixpoint(links, step)
 
 
 def process_tree(events: DataFrame) -> DataFrame:
@@ -313,13 +311,13 @@ def ignored_paths(events: DataFrame, runs: DataFrame, cwd: DataFrame, kinds: Dat
     def step(cur: DataFrame) -> DataFrame:
         moved = renames.join(cur.select("trace_id", F.col("path").alias("src"), F.col("created_at").alias("src_at")),
                              ["trace_id", "src"]).where(F.col("src_at") < F.col("r")).select(
-            "trace_id", "path", F.col("r").alias("created_at"))
-        return cur.unionByName(moved).groupBy("trace_id", "path").agg(F.min("created_at").alias("created_at"))
-
-    def changed(old: DataFrame, new: DataFrame) -> DataFrame:
-        return new.join(old, ["trace_id", "path", "created_at"], "left_anti")
+            "trace_id", "path", F.col("r").alias("created_at"), F.lit(True).alias("moved"))
+        # the least (created_at, moved) per path: moved only when a rename gives a new or earlier time
+        best = cur.withColumn("moved", F.lit(False)).unionByName(moved).groupBy("trace_id", "path").agg(
+            F.min(F.struct("created_at", "moved")).alias("b"))
+        return best.select("trace_id", "path", F.col("b.created_at").alias("created_at"), F.col("b.moved").alias(CHANGED))
 
-    return fixpoint(seeds, step, changed)
+    return fixpoint(seeds, step)
 
 
 def dir_marks(events: DataFrame, cwd: DataFrame, kinds: DataFrame) -> DataFrame:

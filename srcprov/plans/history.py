@@ -12,6 +12,7 @@ from srcprov.operators import history as ops
 from srcprov.operators import ingest
 from srcprov.sources.registry import load_repos as load_registry
 from srcprov.sources.registry import repo_dim
+from srcprov.session import materialize
 from srcprov.sources.tables import Tables
 
 
@@ -147,7 +148,7 @@ def same_name_distances(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Families of near copies per project and file name."""
-    contents = ops.name_contents(Tables(spark, folder).file_versions)
+    contents = materialize(ops.name_contents(Tables(spark, folder).file_versions))
     return ops.near_duplicate_groups(contents, ops.same_name_distances(contents))
 
 

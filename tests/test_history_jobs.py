@@ -158,3 +158,16 @@ def test_blob_id_matches_git(spark):
     df = spark.createDataFrame([(d,) for d in data], "content binary")
     got = [r.b for r in df.select(git_blob_id(F.col("content")).alias("b")).collect()]
     assert got == [hashlib.sha1(b"blob %d\0" % len(d) + d).hexdigest() for d in data]
+
+
+def test_long_chain_of_near_copies_is_one_group(spark):
+    rng = random.Random(21)
+    ids = [f"{i:03d}" for i in range(60)]
+    rng.shuffle(ids)  # a chain whose ids are in no particular order
+    nodes = spark.createDataFrame([("p", "f.c", s, None) for s in ids] + [("p", "f.c", "zzz", None)],
+                                  "project string, filename string, sha256 string, digest string")
+    dist = spark.createDataFrame([("p", "f.c", min(a, b), max(a, b), 5) for a, b in zip(ids, ids[1:])],
+                                 "project string, filename string, sha_a string, sha_b string, distance int")
+    got = {r.sha256: (r.group_id, r.group_size) for r in ops.near_duplicate_groups(nodes, dist).collect()}
+    assert got.pop("zzz") == ("zzz", 1)
+    assert set(got.values()) == {("000", 60)}
