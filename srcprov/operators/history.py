@@ -205,32 +205,36 @@ def same_name_distances(contents: DataFrame, block: int = PAIR_BLOCK) -> DataFra
 def near_duplicate_groups(contents: DataFrame, distances: DataFrame, limit: int = NEAR_COPY) -> DataFrame:
     """Connected components of same-named contents within ``limit`` of each other.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    least label among itself and its neighbours, then the label of that
-    label, so a label travels along a chain of near copies in about
-    log2(length) rounds.  Labels are always nodes of the same component, and
-    the loop ends at a propagation fixpoint, so the final label is the least
-    sha256 of the component.  Nodes and edges are stored once before the
-    loop, so no round recomputes digests or distances.
+    Parent-pointer components with hooking and shortcutting (FastSV, Zhang,
+    Azad and Hu, 2020): every node points at a parent no larger than itself;
+    each round hooks nodes and their parents onto the least grandparent seen
+    across an edge, and shortcuts each node to its grandparent.  A chain of
+    near copies is resolved in about log2(length) rounds.  When no parent
+    changes, every node points at the least sha256 of its component.  Nodes
+    and edges are stored once, so no round recomputes digests or distances;
+    hot roots are met by partial aggregation and AQE's skew-join split.
     """
     key = ["project", "filename"]
     nodes = materialize(contents.select(*key, "sha256").distinct())
     e = distances.where(F.col("distance") <= limit)
-    edges = materialize(e.select(*key, F.col("sha_a").alias("src"), F.col("sha_b").alias("dst")).unionByName(
-        e.select(*key, F.col("sha_b").alias("src"), F.col("sha_a").alias("dst"))))
-    labels = nodes.select(*key, "sha256", F.col("sha256").alias("label"))
-
-    def step(cur: DataFrame) -> DataFrame:
-        offered = edges.join(cur.select(*key, F.col("sha256").alias("src"), F.col("label").alias("offer")), [*key, "src"])
-        best = offered.groupBy(*key, F.col("dst").alias("sha256")).agg(F.min("offer").alias("offer"))
-        pulled = cur.join(best, [*key, "sha256"], "left").select(
-            *key, "sha256", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label"))
-        jumped = pulled.join(pulled.select(*key, F.col("sha256").alias("label"), F.col("label").alias("via")),
-                             [*key, "label"], "left")
-        new = F.least("label", F.coalesce("via", "label"))
-        return jumped.select(*key, "sha256", new.alias("label"), (new < F.col("old")).alias(CHANGED))
-
-    final = fixpoint(labels, step)
+    edges = materialize(e.select(*key, F.col("sha_a").alias("u"), F.col("sha_b").alias("v")).unionByName(
+        e.select(*key, F.col("sha_b").alias("u"), F.col("sha_a").alias("v"))))
+    parents = nodes.select(*key, F.col("sha256").alias("node"), F.col("sha256").alias("parent"))
+
+    def step(f: DataFrame) -> DataFrame:
+        # every parent is itself a node, so the inner join keeps every node
+        gf = f.join(f.select(*key, F.col("node").alias("parent"), F.col("parent").alias("gp")), [*key, "parent"])
+        seen = edges.join(gf.select(*key, F.col("node").alias("v"), "gp"), [*key, "v"]).groupBy(
+            *key, F.col("u").alias("node")).agg(F.min("gp").alias("mn"))
+        with_seen = gf.join(seen, [*key, "node"], "left")
+        hooks = with_seen.where(F.col("mn").isNotNull()).groupBy(*key, F.col("parent").alias("node")).agg(
+            F.min("mn").alias("hk"))
+        nxt = with_seen.join(hooks, [*key, "node"], "left").select(
+            *key, "node", "parent",
+            F.least("parent", "gp", F.coalesce("mn", "parent"), F.coalesce("hk", "parent")).alias("new"))
+        return nxt.select(*key, "node", F.col("new").alias("parent"), (F.col("new") < F.col("parent")).alias(CHANGED))
+
+    final = fixpoint(parents, step).select(*key, F.col("node").alias("sha256"), F.col("parent").alias("label"))
     sizes = final.groupBy(*key, "label").agg(F.count("*").alias("group_size"))
     return final.join(sizes, [*key, "label"]).select(*key, "sha256", F.col("label").alias("group_id"), "group_size")
 
