@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from srcprov.functions import digest as dg
 from srcprov.functions import paths
 from srcprov.functions.hashing import sha256_hex
+from srcprov.session import materialize
 from srcprov.sources.numstat import changed_paths
 from srcprov.sources.registry import priority_rank
 
@@ -77,11 +78,15 @@ def fingerprints(file_versions: DataFrame, numstat_lines: DataFrame, repos: Data
                  with_digest: bool = True) -> DataFrame:
     """The fingerprint table: one row per kept file version of every revision.
 
-    Jobs that only need keys and hashes (compaction, duplicate keys) pass
+    The narrow version rows (content replaced by its hash) and the kept rows
+    are each stored once in the checkpoint folder: both feed several joins,
+    and storing them keeps the wide content column to two reads, one to hash
+    every row and one to digest each distinct kept content.  Jobs that only
+    need keys and hashes (compaction, duplicate keys) pass
     ``with_digest=False`` and skip the digest job.
     """
-    rows = versions(file_versions)
-    kept = first_seen(kept_rows(rows, numstat_lines, repos))
+    rows = materialize(versions(file_versions))
+    kept = materialize(first_seen(kept_rows(rows, numstat_lines, repos)))
     if not with_digest:
         return kept.select(
             "repo_url", "revision", "filepath", paths.basename(F.col("filepath")).alias("filename"), "project", "sha256",
