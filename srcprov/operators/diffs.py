@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from srcprov.functions.fingerprint import finish, multiset_parts
 from srcprov.functions.ordered import running_sums
+from srcprov.session import materialize
 from srcprov.sources.numstat import changed_paths
 
 MARKER = "diff --git a/"
@@ -50,8 +51,16 @@ def _marker_path(line: Column) -> Column:
     return F.when(symmetric, right).otherwise(F.regexp_extract(line, r"^diff --git a/(.*) b/(.*)$", 2))
 
 
+SUMMARY = ["path", "post_blob", "is_delete", "is_new", "is_symlink", "has_plus", "has_hunk", "is_binary", "mode_only"]
+
+
 def summarize_segments(segments: DataFrame) -> DataFrame:
     """One row per segment: path, post-image blob and change flags."""
+    return segment_facts(segments).select(*REV, "seg", *SUMMARY)
+
+
+def segment_facts(segments: DataFrame) -> DataFrame:
+    """:func:`summarize_segments` plus ``first_body``, the revision-wide index of the segment's first body line."""
     line = F.col("line")
     idx = line.startswith("index ")
     agg = segments.groupBy(*REV, "seg").agg(
@@ -64,12 +73,14 @@ def summarize_segments(segments: DataFrame) -> DataFrame:
         F.bool_or(line.startswith("@@")).alias("has_hunk"),
         F.bool_or(line.startswith("Binary files")).alias("is_binary"),
         F.bool_or(idx).alias("has_index"),
+        F.min(F.when(_is_body(line), F.col("body_idx"))).alias("first_body"),
     )
     post = F.regexp_extract(F.col("index_line"), r"^index [^ ]*\.\.([^ ]+)", 1)
     return agg.select(
         *REV, "seg", _marker_path(F.col("marker")).alias("path"),
         F.when(post != "", post).alias("post_blob"),
-        "is_delete", "is_new", "is_symlink", "has_plus", "has_hunk", "is_binary", (~F.col("has_index")).alias("mode_only"))
+        "is_delete", "is_new", "is_symlink", "has_plus", "has_hunk", "is_binary", (~F.col("has_index")).alias("mode_only"),
+        "first_body")
 
 
 def merge_flags(diff_lines: DataFrame) -> DataFrame:
@@ -84,8 +95,13 @@ def merge_flags(diff_lines: DataFrame) -> DataFrame:
 
 def interesting_patches(summary: DataFrame, numstat_lines: DataFrame) -> DataFrame:
     """Segments worth fingerprinting: text changes to listed files, no delete/symlink/mode-only."""
-    keep = summary.where(~F.col("is_delete") & ~F.col("is_symlink") & F.col("has_plus"))
-    return keep.join(changed_paths(numstat_lines), [*REV, "path"], "left_semi").select(*REV, "seg", "path", "post_blob")
+    return kept_segments(summary, numstat_lines).select(*REV, "seg", "path", "post_blob")
+
+
+def kept_segments(facts: DataFrame, numstat_lines: DataFrame) -> DataFrame:
+    """Segments worth fingerprinting, with every column of ``facts``."""
+    keep = facts.where(~F.col("is_delete") & ~F.col("is_symlink") & F.col("has_plus"))
+    return keep.join(changed_paths(numstat_lines), [*REV, "path"], "left_semi")
 
 
 def revision_status(diff_lines: DataFrame, kept: DataFrame) -> DataFrame:
@@ -101,21 +117,22 @@ def patch_fingerprints(diff_lines: DataFrame, numstat_lines: DataFrame) -> DataF
 
     Body lines start '+' or '-' (not '+++ '/'--- ') and are compared with
     all white space removed.  ``patch_fp`` hashes (position, line) pairs,
-    ``line_fp`` the lines alone; both are sums of hashes, so the aggregate is
-    partial and nothing is collected per segment.
+    ``line_fp`` the lines alone; both are sums of hashes, so one partial
+    aggregate per segment computes both and nothing is collected per
+    segment.  The kept segments (one narrow row each) are stored once; the
+    diff log is scanned once for them and once for the body lines.
     """
     segs = segment_diffs(diff_lines)
-    kept = interesting_patches(summarize_segments(segs), numstat_lines)
-    body = _is_body(F.col("line"))
-    lines = segs.join(kept.select(*REV, "seg"), [*REV, "seg"], "left_semi")
-    start = lines.groupBy(*REV, "seg").agg(F.min(F.when(body, F.col("body_idx"))).alias("first_idx"))
-    lines = lines.join(start, [*REV, "seg"]).select(
-        *REV, "seg", F.regexp_replace("line", r"\s", "").alias("text"), body.cast("int").alias("w"),
-        (F.col("body_idx") - F.col("first_idx")).alias("pos"))
-    ordered = lines.groupBy(*REV, "seg").agg(*multiset_parts(F.concat_ws("#", F.col("pos").cast("string"), F.col("text")),
-                                                             F.col("w"))).select(*REV, "seg", finish().alias("patch_fp"))
-    unordered = lines.groupBy(*REV, "seg").agg(*multiset_parts(F.col("text"), F.col("w"))).select(
-        *REV, "seg", finish().alias("line_fp"))
-    fps = kept.join(ordered, [*REV, "seg"]).join(unordered, [*REV, "seg"])
-    return fps.groupBy(*REV, "path").agg(F.min_by(F.struct("patch_fp", "line_fp"), F.col("seg")).alias("f")).select(
+    kept = materialize(kept_segments(segment_facts(segs), numstat_lines).select(*REV, "seg", "path", "first_body"))
+    lines = segs.where(_is_body(F.col("line"))).join(kept.select(*REV, "seg", "first_body"), [*REV, "seg"]).select(
+        *REV, "seg", F.regexp_replace("line", r"\s", "").alias("text"),
+        (F.col("body_idx") - F.col("first_body")).alias("pos"))
+    parts = lines.groupBy(*REV, "seg").agg(
+        *multiset_parts(F.concat_ws("#", F.col("pos").cast("string"), F.col("text")), prefix="o"),
+        *multiset_parts(F.col("text"), prefix="u"))
+    # a kept segment without body lines gets the fingerprint of the empty patch
+    fps = kept.join(parts, [*REV, "seg"], "left").select(
+        *REV, "seg", "path", finish("o").alias("patch_fp"), finish("u").alias("line_fp"))
+    return fps.groupBy(*REV, "path").agg(
+        F.min_by(F.struct("patch_fp", "line_fp"), F.col("seg")).alias("f")).select(
         *REV, "path", "f.patch_fp", "f.line_fp")
