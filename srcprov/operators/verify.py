@@ -276,9 +276,8 @@ def delta_fingerprints(delta: DataFrame) -> DataFrame:
     w = F.abs(F.col("delta"))
     fwd = F.concat(F.when(F.col("delta") > 0, "+").otherwise("-"), body)
     bwd = F.concat(F.when(F.col("delta") > 0, "-").otherwise("+"), body)
-    f = delta.groupBy("scan_file_id").agg(*multiset_parts(fwd, w)).select("scan_file_id", finish().alias("forward"))
-    b = delta.groupBy("scan_file_id").agg(*multiset_parts(bwd, w)).select("scan_file_id", finish().alias("backward"))
-    return f.join(b, "scan_file_id")
+    return delta.groupBy("scan_file_id").agg(*multiset_parts(fwd, w, prefix="f"), *multiset_parts(bwd, w, prefix="b")).select(
+        "scan_file_id", finish("f").alias("forward"), finish("b").alias("backward"))
 
 
 def known_patches(pairs: DataFrame, delta: DataFrame, patches: DataFrame) -> DataFrame:

@@ -73,8 +73,11 @@ def new_revisions_against(spark: SparkSession, folder: str, store: DataFrame) ->
     return ingest.new_revisions(cand, store, repo_dim(t.repo_registry))
 
 
-def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.versions(Tables(spark, folder).file_versions)
+def _rows(spark: SparkSession, folder: str, stored: bool = False) -> DataFrame:
+    """Narrow version rows; ``stored`` writes them once for jobs that read them in several branches,
+    so the content column is scanned and hashed once."""
+    rows = ingest.versions(Tables(spark, folder).file_versions)
+    return materialize(rows) if stored else rows
 
 
 def content_hash(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,12 +104,12 @@ def first_introduction(spark: SparkSession, folder: str) -> DataFrame:
 
 def repo_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Shared contents of repository pairs."""
-    return ops.repo_overlap(_rows(spark, folder))
+    return ops.repo_overlap(_rows(spark, folder, stored=True))
 
 
 def monthly_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revisions, versions and new contents per project."""
-    return ops.monthly_churn(_rows(spark, folder))
+    return ops.monthly_churn(_rows(spark, folder, stored=True))
 
 
 def ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +135,7 @@ def hot_filenames(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Merge rows re-carrying earlier contents."""
-    return ops.merge_duplicates(_rows(spark, folder))
+    return ops.merge_duplicates(_rows(spark, folder, stored=True))
 
 
 def blob_consistency(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +146,8 @@ def blob_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 def same_name_distances(spark: SparkSession, folder: str) -> DataFrame:
     """All-pairs distances of same-named contents per project."""
-    return ops.same_name_distances(ops.name_contents(Tables(spark, folder).file_versions))
+    contents = materialize(ops.name_contents(Tables(spark, folder).file_versions))
+    return ops.same_name_distances(contents)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
