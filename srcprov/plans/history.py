@@ -144,6 +144,18 @@ def blob_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return ops.blob_consistency(t.file_versions, diff_ops.summarize_segments(diff_ops.segment_diffs(t.diff_lines)))
 
 
+def quarantine_bad_blobs(spark: SparkSession, folder: str, out: str) -> None:
+    """Store, whole, the file version rows whose blob id does not match their content.
+
+    They are kept out of trust decisions until their source re-delivers them;
+    the quarantine table holds the rows with the recomputed blob id.
+    """
+    t = Tables(spark, folder)
+    check = blob_consistency(spark, folder).where(~F.col("blob_ok")).select("file_id", "computed_blob")
+    # unpartitioned: the table is small, and stays readable when nothing is quarantined
+    t.file_versions.dropDuplicates(["file_id"]).join(check, "file_id").write.mode("overwrite").parquet(out)
+
+
 def same_name_distances(spark: SparkSession, folder: str) -> DataFrame:
     """All-pairs distances of same-named contents per project."""
     contents = materialize(ops.name_contents(Tables(spark, folder).file_versions))
@@ -206,10 +218,11 @@ def compact_store(spark: SparkSession, store: str, registry: DataFrame) -> DataF
     dead = ingest.tombstones(fp, kept, status).withColumn("status", F.lit("deleted"))
     dead_path = f"{stage}-tombstones"
     dead.write.mode("overwrite").parquet(dead_path)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # an untouched store stages nothing, so the staged rows are read with the known schema
+    (spark.read.schema(kept.schema).parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("project").parquet(f"{store}/fingerprints"))
-    _append_new(spark.read.parquet(dead_path), f"{store}/revision_status", ["repo_url", "revision"])
-    dead_rows = spark.read.parquet(dead_path).checkpoint(eager=True) if _ckpt(spark) else None
+    _append_new(spark.read.schema(dead.schema).parquet(dead_path), f"{store}/revision_status", ["repo_url", "revision"])
+    dead_rows = spark.read.schema(dead.schema).parquet(dead_path).checkpoint(eager=True) if _ckpt(spark) else None
     _remove(spark, stage)
     _remove(spark, dead_path)
     return dead_rows

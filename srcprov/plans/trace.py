@@ -121,8 +121,13 @@ def trace_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_build_inputs(inputs: DataFrame, out: str) -> None:
-    """Store build inputs partitioned by trace, one folder per trace."""
-    inputs.repartition("trace_id").write.mode("overwrite").partitionBy("trace_id").parquet(out)
+    """Store build inputs partitioned by trace, one folder per trace, in path order.
+
+    Range partitioning on (trace_id, path) lets a large trace be written by
+    many tasks instead of one.
+    """
+    (inputs.repartitionByRange("trace_id", "path").sortWithinPartitions("trace_id", "path")
+     .write.mode("overwrite").partitionBy("trace_id").parquet(out))
 
 
 def write_manifest(manifest: DataFrame, out: str) -> None:

@@ -154,10 +154,20 @@ def known_patches(spark: SparkSession, folder: str) -> DataFrame:
     return ops.known_patches(pairs, delta, patches)
 
 
-def write_reports(verdicts: DataFrame, out: str) -> None:
-    """Store per-file verdicts, the per-drop scorecard and the unknown-file report per drop."""
+def write_reports(spark: SparkSession, folder: str, out: str) -> None:
+    """Run the verification and store its three reports under ``out``.
+
+    ``verdicts``: per-file verdicts, partitioned by drop; ``scorecard``: one
+    row per drop; ``unknown``: files in no known package, partitioned by drop
+    and ordered by path (range-partitioned on (scan_id, path, scan_file_id)
+    and sorted inside each file, so a large drop is written by many tasks and
+    its files read back in path order).
+    """
+    job = VerifyJob(spark, folder)
+    verdicts = job.verdicts
     verdicts.write.mode("overwrite").partitionBy("scan_id").parquet(f"{out}/verdicts")
-    ops.scorecard(verdicts).coalesce(1).write.mode("overwrite").parquet(f"{out}/scorecard")
-    (verdicts.where(F.col("verdict") == "nomatch").select("scan_id", "path", "scan_file_id")
-     .repartition("scan_id").sortWithinPartitions("path", "scan_file_id")
+    ops.scorecard(verdicts).write.mode("overwrite").parquet(f"{out}/scorecard")
+    order = ["scan_id", "path", "scan_file_id"]
+    unknown = ops.unknown_files(job.files, ops.membership(job.files, job.t.known_files))
+    (unknown.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy("scan_id").parquet(f"{out}/unknown"))
