@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from srcprov.functions import paths
 from srcprov.functions.iterate import CHANGED, fixpoint
 from srcprov.functions.ordered import last_before, neighbours, running_sums
+from srcprov.session import materialize
 
 # System calls the trace jobs understand.
 CALLS = ["open", "openat", "chdir", "fchdir", "getcwd", "rename", "clone", "vfork"]
@@ -227,7 +228,8 @@ def carry_cwd(events: DataFrame, runs: DataFrame) -> DataFrame:
     state_ev = _cwd_events(calls)
     lines = events.select("trace_id", "line_no", "pid", "pid_key").join(
         state_ev, ["trace_id", "pid_key", "line_no"], "left")
-    lines = last_before(lines, ["trace_id", "pid_key"], "line_no", "state", "before")
+    # the per-line state feeds both the clone-time lookup and the result: stored once
+    lines = materialize(last_before(lines, ["trace_id", "pid_key"], "line_no", "state", "before"))
 
     first_cwd = events.where((F.col("call") == "getcwd") & (F.col("pid_key") == 0) & F.col("arg").isNotNull()).groupBy(
         "trace_id").agg(F.min_by("arg", "line_no").alias("getcwd"))
