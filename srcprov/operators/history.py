@@ -158,7 +158,7 @@ def merge_duplicates(rows: DataFrame) -> DataFrame:
 def blob_consistency(file_versions: DataFrame, segments_summary: DataFrame) -> DataFrame:
     """Recomputed git blob id of every version and whether its diff names that blob."""
     v = file_versions.select("file_id", "repo_url", "revision", "filepath", "blob_id",
-                             git_blob_id(F.col("content")).alias("computed_blob")).dropDuplicates(["file_id"])
+                             git_blob_id(F.col("content")).alias("computed_blob")).distinct()
     seen = segments_summary.select("repo_url", "revision", F.col("path").alias("filepath"),
                                    F.col("post_blob").alias("blob_id")).distinct().withColumn("in_diff", F.lit(True))
     return v.join(seen, ["repo_url", "revision", "filepath", "blob_id"], "left").select(

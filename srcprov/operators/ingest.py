@@ -25,12 +25,16 @@ SYMLINK = "120000"
 
 
 def versions(file_versions: DataFrame) -> DataFrame:
-    """One narrow row per file_id (copies dropped), content replaced by sha256 and size."""
+    """One narrow row per file_id (copies dropped), content replaced by sha256 and size.
+
+    Rows sharing a file_id are exact copies, so a plain ``distinct`` over the
+    narrow columns drops them with a hash aggregate (no sort).
+    """
     return file_versions.select(
         "file_id", "repo_url", "project", "revision", "commit_seq", "is_merge", "filepath", "file_mode", "blob_id",
         "committed_at", "ingested_at", sha256_hex(F.col("content")).alias("sha256"),
         F.octet_length("content").cast("bigint").alias("size"),
-    ).dropDuplicates(["file_id"])
+    ).distinct()
 
 
 def with_rank(df: DataFrame, repos: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def upstream(file_versions: DataFrame, repos: DataFrame) -> DataFrame:
     fv = file_versions.where((F.col("file_mode") != "120000") & (F.octet_length("content") > 0)).select(
         "file_id", "repo_url", "revision", "filepath", paths.basename(F.col("filepath")).alias("filename"),
         sha256_hex(F.col("content")).alias("sha256"), F.octet_length("content").cast("bigint").alias("size"))
-    fv = fv.dropDuplicates(["file_id"])
+    fv = fv.distinct()  # rows sharing a file_id are exact copies
     return fv.join(repos.select("repo_url", "priority", "trusted"), "repo_url", "left").select(
         "repo_url", "revision", "filepath", "filename", "sha256", "size", "file_id",
         priority_rank(F.col("priority")).alias("rank"), F.coalesce("trusted", F.lit(False)).alias("trusted"))
