@@ -39,7 +39,8 @@ def content_hash(file_versions: DataFrame, scan_files: DataFrame, snapshot_files
     h = one(file_versions, "history", F.col("file_id").cast("string"))
     s = one(scan_files, "scan", F.col("scan_file_id").cast("string"))
     n = one(snapshot_files, "snapshot", F.concat_ws("\t", "repo_url", "tag", "path"))
-    return h.unionByName(s).unionByName(n).dropDuplicates(["source", "id"])
+    # repeated rows of a source are exact copies (equal id, equal bytes): a hash distinct drops them
+    return h.unionByName(s).unionByName(n).distinct()
 
 
 def similarity_digest(file_versions: DataFrame, scan_files: DataFrame, snapshot_files: DataFrame) -> DataFrame:

@@ -13,6 +13,45 @@ from srcprov.sources.registry import repo_dim
 from srcprov.sources.tables import Tables
 
 
+# The verdicts that need no similarity digest, as DuckDB SQL over the input tables:
+# 'known', 'exact' (with its match), 'exactuntrusted', 'undetermined' for files under
+# 256 bytes, and 'other' where only the digest can decide (undetermined, notexact, nomatch).
+EXACT_VERDICTS_SQL = """
+WITH s AS (SELECT list_transform(string_split(trusted, ':'), lambda e: string_split(e, '|')) AS parts
+           FROM trust_settings),
+tp AS (SELECT DISTINCT p[1] AS package, p[2] AS origin
+       FROM (SELECT unnest(parts) AS p FROM s
+             WHERE list_bool_and(list_transform(parts, lambda p: len(p) = 2 AND p[1] <> '' AND p[2] <> '')))),
+kt AS (SELECT k.sha, bool_or(tp.package IS NOT NULL) AS trusted
+       FROM (SELECT DISTINCT lower(sha256) AS sha, package, version FROM known_files) k
+       LEFT JOIN (SELECT DISTINCT * FROM package_origins) o USING (package, version)
+       LEFT JOIN tp ON tp.package = k.package AND tp.origin = o.origin GROUP BY k.sha),
+reg AS (SELECT repo_url, min(priority) AS pr, bool_or(coalesce(trusted, false)) AS tr FROM repo_registry
+        WHERE kind = 'project' AND repo_url IS NOT NULL GROUP BY repo_url),
+u AS (SELECT DISTINCT ON (file_id) repo_url, revision, filepath, sha256(content) AS sha FROM file_versions
+      WHERE file_mode <> '120000' AND octet_length(content) > 0),
+h AS (SELECT u.*, coalesce(reg.tr, false) AS tr, coalesce(CAST(reg.pr AS BIGINT), 2147483648) AS rk
+      FROM u LEFT JOIN reg USING (repo_url)),
+ex AS (SELECT sha, bool_or(tr) AS trusted_hit,
+              arg_min(repo_url, (rk, repo_url, revision, filepath)) FILTER (WHERE tr) AS m_repo,
+              arg_min(revision, (rk, repo_url, revision, filepath)) FILTER (WHERE tr) AS m_rev,
+              arg_min(filepath, (rk, repo_url, revision, filepath)) FILTER (WHERE tr) AS m_path
+       FROM h GROUP BY sha),
+f AS (SELECT scan_file_id, scan_id, path, sha256(content) AS sha, octet_length(content) AS size FROM scan_files
+      WHERE NOT is_symlink AND octet_length(content) > 0),
+v AS (SELECT f.*, CASE WHEN coalesce(kt.trusted, false) THEN 'known' WHEN coalesce(ex.trusted_hit, false) THEN 'exact'
+                       WHEN ex.sha IS NOT NULL THEN 'exactuntrusted' WHEN f.size < 256 THEN 'undetermined'
+                       ELSE 'other' END AS verdict, ex.m_repo, ex.m_rev, ex.m_path
+      FROM f LEFT JOIN kt ON kt.sha = f.sha LEFT JOIN ex ON ex.sha = f.sha)
+SELECT scan_file_id, scan_id, path, verdict,
+       CASE WHEN verdict = 'exact' THEN m_repo END AS match_repo,
+       CASE WHEN verdict = 'exact' THEN m_rev END AS match_revision,
+       CASE WHEN verdict = 'exact' THEN m_path END AS match_path,
+       CASE WHEN verdict = 'exact' THEN 0 END AS distance
+FROM v
+"""
+
+
 class VerifyJob:
     """Inputs and shared intermediate frames of one folder's verification."""
 

@@ -77,3 +77,18 @@ def test_compare_fails_on_a_blank_pair(spark, tmp_path):
                            "tag_b").write.parquet(f"{folder}/tag_pairs.parquet")
     with pytest.raises(Exception, match="invalid snapshot pair"):
         snapshots.compare_tag_pairs(spark, folder).collect()
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_verdicts_without_digest_match_sql(spark, name):
+    from conftest import DATA
+    from helpers import duck_rows
+    folder = f"{DATA}/{name}"
+    want = {r[0]: r for r in duck_rows(folder, verify.EXACT_VERDICTS_SQL)}
+    got = {r.scan_file_id: tuple(r) for r in verify.verify_drop(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, row in got.items():
+        if want[k][3] == "other":
+            assert row[3] in ("undetermined", "notexact", "nomatch")
+        else:
+            assert row == want[k]
