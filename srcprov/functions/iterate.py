@@ -2,7 +2,7 @@
 
 Used where the answer is a closure (rename chains, process trees, connected
 components).  Each round is a join of the state against the edge table; the
-step marks the rows it changed, so the driver only asks whether the stored
+step marks the rows it changed, so the Spark driver only asks whether the stored
 round holds a marked row (a scan of the checkpoint, no extra join).
 """
 

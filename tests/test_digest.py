@@ -62,7 +62,7 @@ def test_no_digest_below_floor_or_without_variation():
     assert d is not None and len(d) == 70 and d == d.upper()
 
 
-def test_spark_distance_equals_reference(spark):
+def test_spark_distance_equals_python_distance(spark):
     rng = random.Random(11)
     digests = [tlsh.digest_hex(_text(rng, rng.randrange(300, 9000))) for _ in range(25)]
     digests = [d for d in digests if d]
