@@ -47,6 +47,19 @@ def upstream(file_versions: DataFrame, repos: DataFrame) -> DataFrame:
         priority_rank(F.col("priority")).alias("rank"), F.coalesce("trusted", F.lit(False)).alias("trusted"))
 
 
+def relevant_upstream(ups: DataFrame, files: DataFrame) -> DataFrame:
+    """Upstream versions an exact or similarity match of ``files`` can use.
+
+    Same SHA-256 as a scanned file, or a possible similarity candidate:
+    trusted repository, at least 256 bytes, file name of a scanned file.
+    """
+    by_sha = files.select("sha256").distinct().withColumn("by_sha", F.lit(True))
+    by_name = files.select("filename").distinct().withColumn("by_name", F.lit(True))
+    candidate = F.coalesce("by_name", F.lit(False)) & F.col("trusted") & (F.col("size") >= dg.MIN_SIZE)
+    return (ups.join(by_sha, "sha256", "left").join(by_name, "filename", "left")
+            .where(F.coalesce("by_sha", F.lit(False)) | candidate).drop("by_sha", "by_name"))
+
+
 def membership(files: DataFrame, known_files: DataFrame) -> DataFrame:
     """found / n_packages of every scanned file among known contents."""
     known = known_files.select(F.lower("sha256").alias("sha256"), "package", "version").distinct()

@@ -64,8 +64,15 @@ class VerifyJob:
 
     @property
     def ups(self) -> DataFrame:
+        """Upstream versions that can matter to these drops, stored once.
+
+        A version matters when its content equals a scanned file's, or when
+        it can be a similarity candidate (trusted repository, at least 256
+        bytes, a scanned file name).  Both the exact and the similarity
+        stages read this narrow subset, so upstream content is hashed once.
+        """
         if self._ups is None:
-            self._ups = ops.upstream(self.t.file_versions, self.repos)
+            self._ups = materialize(ops.relevant_upstream(ops.upstream(self.t.file_versions, self.repos), self.files))
         return self._ups
 
     @property
