@@ -38,15 +38,11 @@ def load_repos(registry: DataFrame) -> DataFrame:
     """
     proj = registry.where(F.col("kind") == "project")
     bad = F.col("repo_url").isNull() | F.col("project").isNull()
-    return _with_defaults(
-        proj,
-        F.when(bad, F.raise_error(F.concat(F.lit("registry section without repo_url or project: "),
-                                           F.coalesce(F.col("section"), F.lit("?")))))
-        .otherwise(F.col("project")),
-        # the check also sits on repo_url, the join key, so pruning cannot drop it
-        F.when(bad, F.raise_error(F.lit("registry project section without repo_url")))
-        .otherwise(F.col("repo_url")),
-    )
+    msg = F.concat(F.lit("registry project section without repo_url or project: "),
+                   F.coalesce(F.col("section"), F.lit("?")))
+    # the check is a filter, so it runs however the result is consumed (a count prunes every column)
+    checked = proj.where(F.when(bad, F.raise_error(msg)).otherwise(F.lit(True)))
+    return _with_defaults(checked, F.col("project"), F.col("repo_url"))
 
 
 def repo_dim(registry: DataFrame, strict: bool = False) -> DataFrame:
