@@ -141,7 +141,8 @@ def completed_calls(events: DataFrame) -> DataFrame:
     return whole.unionByName(pairs)
 
 
-def _fork_edges(events: DataFrame) -> DataFrame:
+def fork_edges(events: DataFrame) -> DataFrame:
+    """(trace_id, child, parent, at): the first successful clone/vfork return of each child."""
     forks = events.where(F.col("call").isin(FORK_CALLS) & F.col("phase").isin("complete", "resumed")
                          & (F.col("ret") > 0))
     return forks.groupBy("trace_id", F.col("ret").alias("child")).agg(
@@ -181,7 +182,7 @@ def process_tree(events: DataFrame) -> DataFrame:
     A child id returned twice counts at its first return.  Depth 1 = child of
     the top process or of a parent never created in the trace.
     """
-    edges = _fork_edges(events)
+    edges = fork_edges(events)
     links = edges.select("trace_id", "child", F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("dist"),
                          F.lit(None).cast("string").alias("base"), F.lit("").alias("rel"))
     depth = _jump(links).select("trace_id", "child", F.col("dist").alias("depth"))
@@ -236,7 +237,7 @@ def carry_cwd(events: DataFrame, runs: DataFrame) -> DataFrame:
     default = runs.select("trace_id", "base_path").join(first_cwd, "trace_id", "left").select(
         "trace_id", F.coalesce("getcwd", "base_path").alias("default_cwd"))
 
-    edges = _fork_edges(events)
+    edges = fork_edges(events)
     at_clone = edges.join(
         lines.select("trace_id", F.col("line_no").alias("at"), F.col("before").alias("ps")), ["trace_id", "at"], "left")
     links = at_clone.select(
@@ -404,11 +405,15 @@ def _zero(c: str):
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
 
 
-def trace_summary(runs: DataFrame, trace_lines: DataFrame, tree: DataFrame, kinds: DataFrame,
+def trace_summary(runs: DataFrame, trace_lines: DataFrame, edges: DataFrame, kinds: DataFrame,
                   inputs: DataFrame, created: DataFrame) -> DataFrame:
-    """One monitoring row per trace run; a trace without lines gives zeros."""
+    """One monitoring row per trace run; a trace without lines gives zeros.
+
+    ``edges`` are :func:`fork_edges` (one row per child); the process count
+    needs no tree depth.
+    """
     n_lines = trace_lines.groupBy("trace_id").agg(F.count("*").alias("n_lines"))
-    procs = tree.groupBy("trace_id").agg(F.count_distinct("child").alias("n_children"))
+    procs = edges.groupBy("trace_id").agg(F.count_distinct("child").alias("n_children"))
     k = kinds.groupBy("trace_id").agg(
         F.count_if(F.col("kind") == "OPEN").alias("n_open"), F.count_if(F.col("kind") == "CREATE").alias("n_create"),
         F.count_if(F.col("kind") == "DIR").alias("n_dir"))

@@ -117,7 +117,7 @@ def trace_build_inputs(spark: SparkSession, folder: str) -> DataFrame:
 def trace_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One monitoring row per build trace."""
     job = TraceJob(spark, folder)
-    return ops.trace_summary(job.runs, job.lines, job.tree, job.kinds, job.inputs, job.created)
+    return ops.trace_summary(job.runs, job.lines, ops.fork_edges(job.events), job.kinds, job.inputs, job.created)
 
 
 def write_build_inputs(inputs: DataFrame, out: str) -> None:
