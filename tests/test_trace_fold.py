@@ -130,7 +130,7 @@ def test_trace_jobs_equal_line_fold(spark, name):
     for e in ops.parse_trace(t.trace_lines).collect():
         events[e.trace_id].append(e)
     bases = {r.trace_id: r.base_path for r in t.trace_runs.collect()}
-    want_inputs, want_created, want_cwd = set(), set(), {}
+    want_inputs, want_created, want_cwd, want_norm = set(), set(), {}, {}
     for tid, evs in events.items():
         if tid not in bases:
             continue
@@ -138,9 +138,17 @@ def test_trace_jobs_equal_line_fold(spark, name):
         want_inputs |= {(tid, p, line) for p, line in inputs.items()}
         want_created |= {(tid, p, line) for p, line in created.items()}
         want_cwd.update({(tid, line): c for line, c in cwd.items()})
+        for e in evs:
+            if e.call in ("open", "openat") and e.phase == "complete" and (e.ret or 0) >= 0 and e.ret is not None \
+                    and e.arg is not None:
+                n = norm(join(cwd[e.line_no], e.arg))
+                want_norm[(tid, e.line_no)] = (n, n == e.resolved)
     job = trace.TraceJob(spark, folder)
     got_cwd = {(r.trace_id, r.line_no): r.cwd for r in job.cwd.collect()}
     assert {k: v for k, v in got_cwd.items() if k[0] in bases} == want_cwd
     assert {(r.trace_id, r.path, r.created_at) for r in job.created.collect()} == want_created
     assert {(r.trace_id, r.path, r.first_line) for r in job.inputs.collect()} == want_inputs
     assert want_inputs and want_created
+    got_norm = {(r.trace_id, r.line_no): (r.normalized, r.matches_resolved)
+                for r in trace.normalize_paths(spark, folder).collect()}
+    assert {k: v for k, v in got_norm.items() if k[0] in bases} == want_norm
