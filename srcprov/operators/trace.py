@@ -199,8 +199,8 @@ def _cwd_events(calls: DataFrame) -> DataFrame:
     ok = calls.where(F.col("call").isin("chdir", "fchdir") & (F.col("ret") == 0) & F.col("arg").isNotNull())
     ev = ok.select("trace_id", "pid_key", "line_no", "arg",
                    (F.col("arg").startswith("/") | (F.col("call") == "fchdir")).alias("is_abs"))
-    grp = Window.partitionBy("trace_id", "pid_key").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    ev = ev.withColumn("grp", F.sum(F.col("is_abs").cast("int")).over(grp))
+    # group number = running count of absolute targets (chunked, so a busy process is not one task)
+    ev = running_sums(ev, ["trace_id", "pid_key"], "line_no", {"grp": F.col("is_abs").cast("int")})
     in_grp = Window.partitionBy("trace_id", "pid_key", "grp").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     return ev.select(
         "trace_id", "pid_key", "line_no",
