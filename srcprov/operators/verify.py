@@ -130,23 +130,28 @@ def _salted(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, Dat
 def nearest(needing: DataFrame, cand: DataFrame) -> DataFrame:
     """Nearest candidate version of each scanned file by distance, with total tie-breaks.
 
-    ``needing`` = (scan_file_id, filename, d); ``cand`` = candidate versions
-    with digest.  Distances are computed per distinct candidate content, the
-    minimum is taken per scanned file (partial aggregation), and only the
-    contents at that minimum are joined back to their versions.
+    ``needing`` = (scan_file_id, filename, sha256, d); ``cand`` = candidate
+    versions with digest.  Scanned files that share a name and content (the
+    same file in many drops) are one query; each candidate content is first
+    reduced to its best version (lowest priority, then repo, revision, path).
+    One pass over the salted same-name join then takes, per query, the least
+    (distance, priority, candidate sha256, repo, revision, path): a plain
+    ``min`` that combines map-side, so the quadratic join is evaluated once.
     """
-    contents = cand.select("filename", "sha256", dg.digest_struct(F.col("digest")).alias("cd")).distinct()
-    lft, rgt = _salted(needing, contents, "filename")
+    queries = needing.select("filename", F.col("sha256").alias("q_sha"), "d").distinct()
+    contents = cand.groupBy("filename", "sha256").agg(
+        F.min(F.struct("rank", "repo_url", "revision", "filepath")).alias("bv"), F.min("digest").alias("digest"))
+    contents = contents.select("filename", "sha256", "bv", dg.digest_struct(F.col("digest")).alias("cd"))
+    lft, rgt = _salted(queries, contents, "filename")
     scored = lft.join(rgt, ["filename", "__salt"]).select(
-        "scan_file_id", "filename", "sha256", dg.struct_distance(F.col("d"), F.col("cd")).alias("distance"))
-    best_d = scored.groupBy("scan_file_id").agg(F.min("distance").alias("distance"))
-    at_min = scored.join(best_d, ["scan_file_id", "distance"]).select("scan_file_id", "filename", "sha256", "distance")
-    versions = at_min.join(cand.select("filename", "sha256", "rank", "repo_url", "revision", "filepath"),
-                           ["filename", "sha256"])
-    pick = F.min(F.struct("rank", "sha256", "repo_url", "revision", "filepath"))
-    return versions.groupBy("scan_file_id", "distance").agg(pick.alias("m")).select(
+        "filename", "q_sha", F.struct(
+            dg.struct_distance(F.col("d"), F.col("cd")).alias("distance"), F.col("bv.rank").alias("rank"),
+            F.col("sha256"), F.col("bv.repo_url").alias("repo_url"), F.col("bv.revision").alias("revision"),
+            F.col("bv.filepath").alias("filepath")).alias("m"))
+    best = scored.groupBy("filename", "q_sha").agg(F.min("m").alias("m"))
+    return needing.join(best.withColumnRenamed("q_sha", "sha256"), ["filename", "sha256"]).select(
         "scan_file_id", F.col("m.repo_url").alias("match_repo"), F.col("m.revision").alias("match_revision"),
-        F.col("m.filepath").alias("match_path"), F.col("distance").cast("int").alias("distance"))
+        F.col("m.filepath").alias("match_path"), F.col("m.distance").cast("int").alias("distance"))
 
 
 def near_candidates(files: DataFrame, cand: DataFrame) -> DataFrame:
@@ -178,7 +183,7 @@ def verify(files: DataFrame, known_files: DataFrame, package_origins: DataFrame,
              .when((F.col("size") < dg.MIN_SIZE) | F.col("digest").isNull(), "undetermined"))
     f = materialize(f.withColumn("stage", stage).drop("content"))
     needing = f.where(F.col("stage").isNull()).select(
-        "scan_file_id", "filename", dg.digest_struct(F.col("digest")).alias("d"))
+        "scan_file_id", "filename", "sha256", dg.digest_struct(F.col("digest")).alias("d"))
     names = needing.select("filename")
     cand = materialize(with_digests(candidate_versions(ups, names),
                                     up_contents.join(names, "filename", "left_semi").select("sha256", "content")))
