@@ -42,26 +42,31 @@ def _digest_job():
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            parts = kernel(list(pdf["content"]))
+            contents = list(pdf["content"])
+            parts = kernel(contents)
             yield pd.DataFrame({
                 "sha256": pdf["sha256"].values,
+                "size": [len(c) if c is not None else 0 for c in contents],
                 "digest": [p[0] if p else None for p in parts],
             })
 
     return run
 
 
-def content_digests(contents: DataFrame) -> DataFrame:
-    """(sha256, content) with unique sha256 -> (sha256, digest).
+def digests_with_size(contents: DataFrame) -> DataFrame:
+    """(sha256, content) with unique sha256 -> (sha256, size, digest), in one pass.
 
     ``digest`` is the 70-hex-digit TLSH digest, null under 256 bytes or when
-    the content has too little variation for a digest.  Contents under the
-    size floor are answered without entering Python.
+    the content has too little variation for a digest.  Every content goes
+    through the kernel once (small ones cost almost nothing), so the
+    de-duplicated contents are shuffled and read a single time.
     """
-    size = F.octet_length("content")
-    big = contents.where(size >= MIN_SIZE).select("sha256", "content")
-    small = contents.where(size < MIN_SIZE).select("sha256", F.lit(None).cast("string").alias("digest"))
-    return big.mapInPandas(_digest_job(), "sha256 string, digest string").unionByName(small)
+    return contents.select("sha256", "content").mapInPandas(_digest_job(), "sha256 string, size bigint, digest string")
+
+
+def content_digests(contents: DataFrame) -> DataFrame:
+    """(sha256, content) with unique sha256 -> (sha256, digest); see :func:`digests_with_size`."""
+    return digests_with_size(contents).select("sha256", "digest")
 
 
 def _nib(hex_col: Column, pos: int) -> Column:

@@ -49,9 +49,7 @@ def similarity_digest(file_versions: DataFrame, scan_files: DataFrame, snapshot_
          .unionByName(scan_files.where(~F.col("is_symlink")).select("content"))
          .unionByName(snapshot_files.where(~F.col("is_symlink")).select("content")))
     c = c.select(sha256_hex(F.col("content")).alias("sha256"), "content")
-    distinct = dg.distinct_contents(c)
-    sizes = distinct.select("sha256", F.octet_length("content").cast("bigint").alias("size"))
-    return sizes.join(dg.content_digests(distinct), "sha256").select(
+    return dg.digests_with_size(dg.distinct_contents(c)).select(
         "sha256", "size", "digest", F.col("digest").isNotNull().alias("valid"))
 
 
