@@ -17,7 +17,6 @@ import struct
 import unicodedata
 from functools import lru_cache
 
-import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from tokenizers import Regex
 from tokenizers.normalizers import Lowercase
 from tokenizers.pre_tokenizers import Split
 
-from srcprov.llm.rows import documents, id_and_text, map_text
+from srcprov.llm.rows import documents, map_text
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose encoding a Python worker remembers before it starts afresh.
@@ -166,13 +165,11 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     with open(vocabulary, encoding="utf-8") as f:
         spec = f.read()
 
-    def make(part: pa.RecordBatch) -> dict:
-        found = [encoder(spec).encode(t) for t in part.column("text").to_pylist()]
-        return {"doc_id": part.column("doc_id"), "n_tokens": [len(i) // 4 for i, _ in found],
-                "ids": [i for i, _ in found], "decoded": [d for _, d in found]}
+    def make(texts: list[str]) -> dict:
+        found = [encoder(spec).encode(t) for t in texts]
+        return {"n_tokens": [len(i) // 4 for i, _ in found], "ids": [i for i, _ in found], "decoded": [d for _, d in found]}
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_text(id_and_text(docs), make, f"doc_id {kind}, n_tokens bigint, ids binary, decoded string")
+    return map_text(docs, make, "n_tokens bigint, ids binary, decoded string")
 
 
 def token_digests(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from srcprov.llm import lattice
-from srcprov.llm.components import components
+from srcprov.llm.components import components, least_linked
 from srcprov.llm.rows import stored
 
 COSINE = 0.93
@@ -81,16 +81,7 @@ def compare(part: pd.DataFrame, cosine: float) -> pd.DataFrame:
                     first[s] &= ~(common & earlier(mine, t, cell, keys[i[s]]))
         copies, ids = rows["copies"].to_numpy(), rows["id"].to_numpy()
         n = np.bincount(i[first], copies[j[first]], len(rows)) + np.bincount(j[first], copies[i[first]], len(rows))
-        root = ids.copy()
-        while True:
-            low = np.minimum(root[i], root[j])
-            new = root.copy()
-            np.minimum.at(new, i, low)
-            np.minimum.at(new, j, low)
-            if (new == root).all():
-                break
-            root = new
-        out.append(pd.DataFrame({"id": ids, "n": n.astype(np.int64), "root": root}))
+        out.append(pd.DataFrame({"id": ids, "n": n.astype(np.int64), "root": least_linked(ids, i, j)}))
     return pd.concat(out) if out else pd.DataFrame({"id": [], "n": [], "root": []}).astype("int64")
 
 

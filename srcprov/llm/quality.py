@@ -9,7 +9,6 @@ grades, which ratings of neighbouring grades support together.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,13 +85,11 @@ def grade_texts(docs: DataFrame, ratings: DataFrame, grades: int = 3) -> DataFra
     weights, cuts = train(rated_sample(docs, ratings, grades), grades)
     weights = weights.astype(np.float32)
 
-    def make(part: pa.RecordBatch) -> dict:
-        tails = [sigmoid(float(profile(t) @ weights) - cuts) for t in part.column("text").to_pylist()]
-        return {"doc_id": part.column("doc_id"), "expected_grade": [float(t.sum()) for t in tails],
-                "tail": [t.tolist() for t in tails]}
+    def make(texts: list[str]) -> dict:
+        tails = [sigmoid(float(profile(t) @ weights) - cuts) for t in texts]
+        return {"expected_grade": [float(t.sum()) for t in tails], "tail": [t.tolist() for t in tails]}
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_text(id_and_text(docs), make, f"doc_id {kind}, expected_grade double, tail array<double>")
+    return map_text(docs, make, "expected_grade double, tail array<double>")
 
 
 def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:

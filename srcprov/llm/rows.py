@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from srcprov.session import checkpoint_dir
 
@@ -41,20 +43,45 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start)
 
 
-def map_text(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply ``make`` to bounded Arrow slices of ``df``; it returns the columns of ``schema`` by name."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
+def map_text(df: DataFrame, make: Callable[[list[str]], dict[str, list]], added: str) -> DataFrame:
+    """``doc_id`` of every row with the columns that ``make`` gives for its text.
 
-    out = to_arrow_schema(StructType.fromDDL(schema))
+    ``make`` gets the texts of one bounded slice and returns the columns of the
+    schema string ``added`` by name.  ``doc_id`` is passed through as it is, so it
+    may also be a struct that holds a whole row.
+    """
+    new = StructType.fromDDL(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            cols = make(part)
+            cols, key = make(part.column("text").to_pylist()), part.column("doc_id")
             yield pa.RecordBatch.from_arrays(
-                [c if isinstance(c := cols[f.name], pa.Array) else pa.array(c, f.type) for f in out], schema=out)
+                [key, *(pa.array(cols[f.name], f.type) for f in to_arrow_schema(new))],
+                schema=pa.schema([pa.field("doc_id", key.type), *to_arrow_schema(new)]))
+
+    rows = id_and_text(df)
+    return rows.mapInArrow(run, StructType([rows.schema["doc_id"], *new]))
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Rows packed into ``doc_id``, beside their ``text``: operators carry them along whatever their columns."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text")
 
-    return df.mapInArrow(run, schema)
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``kept``, with all their columns.
+
+    ``kept`` has ``doc_id`` and ``times``, how many rows of ``docs`` have that id
+    and should become one.  Such repeats are rare, so they are only looked for
+    if there are any.
+    """
+    kept = stored(kept)
+    same = docs["doc_id"].eqNullSafe(kept["doc_id"])
+    if kept.where("times > 1").isEmpty():
+        return docs.join(kept, same, "left_semi")
+    once, more = kept.where("times = 1"), kept.where("times > 1")
+    return docs.join(once, docs["doc_id"].eqNullSafe(once["doc_id"]), "left_semi").unionAll(
+        docs.join(more, docs["doc_id"].eqNullSafe(more["doc_id"]), "left_semi").dropDuplicates(["doc_id"]))
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ n-grams that occur together (Wang and Manning, 2012).
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,26 +75,33 @@ def train(sample: list[tuple[str, int]]) -> tuple[np.ndarray, float]:
     return weights, float(b)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Probability that each whole text is toxic, learnt from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """The classifier that ``labels`` (``doc_id``, ``toxic`` 0 or 1) and the texts of ``docs`` teach.
 
-    Returns ``doc_id`` and ``score``.  Only the text enters a score: equal
-    texts have equal scores; null and empty ones get the intercept alone.
     Labels that are null or have no document teach nothing; without labels
-    nothing is toxic.  Rows are scored where they are read, without a shuffle.
+    nothing is toxic.
     """
-    weights, intercept = train(labelled_sample(docs, labels))
+    return train(labelled_sample(docs, labels))
+
+
+def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+    """``doc_id`` and ``score``, the probability that the whole text is toxic.
+
+    Only the text enters a score: equal texts have equal scores; null and
+    empty ones get the intercept alone; repeated rows are scored each; an empty
+    table gives an empty result.  Rows are scored where they are read, without
+    a shuffle.
+    """
+    weights, intercept = model
     used = np.flatnonzero(weights)
     values = weights[used]
 
-    def make(part: pa.RecordBatch) -> dict:
+    def make(texts: list[str]) -> dict:
         table = np.zeros(1 << BITS, np.float32)
         table[used] = values
-        return {"doc_id": part.column("doc_id"),
-                "score": [float(sigmoid(intercept + score(table, t))) for t in part.column("text").to_pylist()]}
+        return {"score": [float(sigmoid(intercept + score(table, t))) for t in texts]}
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_text(id_and_text(docs), make, f"doc_id {kind}, score double")
+    return map_text(docs, make, "score double")
 
 
 def score(table: np.ndarray, text: str) -> float:
@@ -112,5 +118,6 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every row of ``documents``; a fifth of the labels is held out to measure it."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
-    return score_toxicity(documents(spark, folder), labels).select(
+    docs = documents(spark, folder)
+    return score_toxicity(docs, fit_toxicity(docs, labels)).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
