@@ -22,12 +22,12 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` only, with null texts as empty ones.
+def id_and_text(docs: DataFrame, *beside: str) -> DataFrame:
+    """``doc_id``, ``text`` and columns named ``beside`` only, with null texts as empty ones.
 
     Other columns go, so none can clash with the columns an operator adds.
     """
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *beside)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -43,23 +43,24 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start)
 
 
-def map_text(df: DataFrame, make: Callable[[list[str]], dict[str, list]], added: str) -> DataFrame:
+def map_text(df: DataFrame, make: Callable[..., dict[str, list]], added: str, *beside: str) -> DataFrame:
     """``doc_id`` of every row with the columns that ``make`` gives for its text.
 
-    ``make`` gets the texts of one bounded slice and returns the columns of the
-    schema string ``added`` by name.  ``doc_id`` is passed through as it is, so it
+    ``make`` gets the texts of one bounded slice, then the values of each column
+    ``beside`` them, and returns the columns of the schema string ``added`` by name.  ``doc_id`` is passed through as it is, so it
     may also be a struct that holds a whole row.
     """
     new = StructType.fromDDL(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            cols, key = make(part.column("text").to_pylist()), part.column("doc_id")
+            key = part.column("doc_id")
+            cols = make(*(part.column(c).to_pylist() for c in ("text", *beside)))
             yield pa.RecordBatch.from_arrays(
                 [key, *(pa.array(cols[f.name], f.type) for f in to_arrow_schema(new))],
                 schema=pa.schema([pa.field("doc_id", key.type), *to_arrow_schema(new)]))
 
-    rows = id_and_text(df)
+    rows = id_and_text(df, *beside)
     return rows.mapInArrow(run, StructType([rows.schema["doc_id"], *new]))
 
 
