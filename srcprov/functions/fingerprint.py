@@ -27,7 +27,7 @@ def multiset_parts(element: Column, weight: Column | None = None, prefix: str =
     """
     w = F.lit(1) if weight is None else weight
     h1 = F.xxhash64(element)
-    h2 = F.xxhash64(element, F.lit("srcprov-second-hash"))
+    h2 = F.xxhash64(F.lit("srcprov-second-hash"), element)
     parts = [*_halves(h1), *_halves(h2)]
     return [F.sum(w.cast("bigint")).alias(f"{prefix}__n")] + [F.sum(p * w).alias(f"{prefix}__h{i}")
                                                                 for i, p in enumerate(parts)]

@@ -17,19 +17,19 @@ from srcprov.session import checkpoint_dir
 CHANGED = "__changed"
 
 
-def fixpoint(state: DataFrame, step: Callable[[DataFrame], DataFrame], max_rounds: int = 200) -> DataFrame:
+def fixpoint(state: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``step`` until a round changes nothing.
 
     ``step(cur)`` returns the next state with a boolean column ``__changed``
-    that is true on rows that differ from ``cur`` (new or updated rows).
+    that is true on rows that differ from ``cur`` (new or updated rows); it must
+    move towards an end, since there is no limit of rounds.
     Every round's state is checkpointed (reliable, shared folder), so lineage
     and plan size stay constant however many rounds the data needs.
     """
     checkpoint_dir(state.sparkSession)
     cur = state.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         nxt = step(cur).checkpoint(eager=True)
         if nxt.where(CHANGED).isEmpty():
             return nxt.drop(CHANGED)
         cur = nxt.drop(CHANGED)
-    raise RuntimeError(f"no fixpoint after {max_rounds} rounds")

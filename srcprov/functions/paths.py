@@ -19,7 +19,7 @@ def basename(path: Column) -> Column:
 
 def dirname(path: Column) -> Column:
     """Text before the last '/', '' when there is none."""
-    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    return F.regexp_extract(path, r"(?s)^(.*)/[^/]*$", 1)
 
 
 def source_extension(path: Column) -> Column:

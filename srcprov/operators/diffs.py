@@ -41,14 +41,14 @@ def _marker_path(line: Column) -> Column:
     When both halves are equal (no rename) the split is taken at the middle,
     so a ' b/' inside the path does not confuse it; otherwise at the last ' b/'.
     """
-    rest = F.substring(line, len(MARKER) + 1, 1 << 30)
+    rest = F.substring(line, F.lit(len(MARKER) + 1), F.length(line))
     n = F.length(rest)
     half = F.floor((n - 3) / 2).cast("int")
     left = F.substring(rest, F.lit(1), half)
     mid = F.substring(rest, half + 1, F.lit(3))
-    right = F.substring(rest, half + 4, F.lit(1 << 30))
+    right = F.substring(rest, half + 4, n)
     symmetric = (n >= 3) & ((n - 3) % 2 == 0) & (mid == " b/") & (left == right)
-    return F.when(symmetric, right).otherwise(F.regexp_extract(line, r"^diff --git a/(.*) b/(.*)$", 2))
+    return F.when(symmetric, right).otherwise(F.regexp_extract(line, r"(?s)^diff --git a/(.*) b/(.*)$", 2))
 
 
 SUMMARY = ["path", "post_blob", "is_delete", "is_new", "is_symlink", "has_plus", "has_hunk", "is_binary", "mode_only"]

@@ -83,7 +83,7 @@ def repo_overlap(rows: DataFrame) -> DataFrame:
     sets = held.groupBy("project", "sha256").agg(F.array_sort(F.collect_set("repo_url")).alias("holders"))
     per_set = sets.groupBy("project", "holders").agg(F.count("*").alias("n"))
     a = per_set.select("project", "n", F.posexplode("holders").alias("i", "repo_a"), "holders")
-    pairs = a.select("project", "n", "repo_a", F.explode(F.slice("holders", F.col("i") + 2, 1 << 20)).alias("repo_b"))
+    pairs = a.select("project", "n", "repo_a", F.explode(F.slice("holders", F.col("i") + 2, F.size("holders"))).alias("repo_b"))
     shared = pairs.groupBy("project", "repo_a", "repo_b").agg(F.sum("n").alias("shared"))
     sizes = held.groupBy("project", "repo_url").agg(F.count("*").alias("n"))
     out = shared.join(sizes.select("project", F.col("repo_url").alias("repo_a"), F.col("n").alias("na")),

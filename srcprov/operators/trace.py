@@ -23,7 +23,8 @@ OPEN_CALLS = ["open", "openat"]
 FORK_CALLS = ["clone", "vfork"]
 
 PREFIX = r"^\[pid\s+([0-9]+)\]\s*"
-QUOTED = r'"((?:[^"\\]|\\.)*)"'
+# possessive groups: a path may have thousands of characters, and each would cost a stack frame
+QUOTED = r'"((?:[^"\\]++|\\.)*+)"'
 RESUMED = r"^<\.\.\. ([A-Za-z0-9_]+) resumed>"
 CALL = r"^([A-Za-z0-9_]+)\("
 RESULT = r"\)\s*=\s*(-?[0-9]+)(?:<(.*)>)?(?:\s.*)?$"
@@ -150,6 +151,21 @@ def fork_edges(events: DataFrame) -> DataFrame:
     ).select("trace_id", "child", "e.parent", "e.at")
 
 
+def without_cycles(edges: DataFrame, events: DataFrame) -> DataFrame:
+    """Fork edges with ``anc``, the parent as far as it can be followed.
+
+    Reused process ids can make two processes each other's parents.  A parent
+    writes before its child does, so an edge that breaks this order ends the
+    climb: its ``anc`` is an id that no process has.
+    """
+    first = events.groupBy("trace_id", "pid_key").agg(F.min("line_no").alias("at_line"))
+    own = first.select("trace_id", F.col("pid_key").alias("child"), F.col("at_line").alias("child_line"))
+    up = first.select("trace_id", F.col("pid_key").alias("parent"), F.col("at_line").alias("parent_line"))
+    late = F.col("parent_line") >= F.col("child_line")
+    return edges.join(own, ["trace_id", "child"], "left").join(up, ["trace_id", "parent"], "left").withColumn(
+        "anc", F.when(late, F.lit(-1)).otherwise(F.col("parent"))).drop("child_line", "parent_line")
+
+
 def _jump(links: DataFrame) -> DataFrame:
     """Pointer jumping up the process tree until every row points at a root.
 
@@ -183,7 +199,7 @@ def process_tree(events: DataFrame) -> DataFrame:
     the top process or of a parent never created in the trace.
     """
     edges = fork_edges(events)
-    links = edges.select("trace_id", "child", F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("dist"),
+    links = without_cycles(edges, events).select("trace_id", "child", "anc", F.lit(1).cast("bigint").alias("dist"),
                          F.lit(None).cast("string").alias("base"), F.lit("").alias("rel"))
     depth = _jump(links).select("trace_id", "child", F.col("dist").alias("depth"))
     return edges.join(depth, ["trace_id", "child"]).select("trace_id", "child", "parent", "at", "depth")
@@ -238,10 +254,10 @@ def carry_cwd(events: DataFrame, runs: DataFrame) -> DataFrame:
         "trace_id", F.coalesce("getcwd", "base_path").alias("default_cwd"))
 
     edges = fork_edges(events)
-    at_clone = edges.join(
+    at_clone = without_cycles(edges, events).join(
         lines.select("trace_id", F.col("line_no").alias("at"), F.col("before").alias("ps")), ["trace_id", "at"], "left")
     links = at_clone.select(
-        "trace_id", "child", F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("dist"),
+        "trace_id", "child", "anc", F.lit(1).cast("bigint").alias("dist"),
         F.col("ps.base").alias("base"), F.coalesce(F.col("ps.rel"), F.lit("")).alias("rel"))
     resolved = _jump(links).join(default, "trace_id", "left").select(
         "trace_id", F.col("child").alias("pid_key"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,8 +177,10 @@ def _append_new(df: DataFrame, path: str, key: list[str], partition: list[str] |
     try:
         have = spark.read.parquet(path).select(*key)
         fresh = df.join(have, key, "left_anti")
-    except Exception:  # the table does not exist yet
-        fresh = df
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        fresh = df  # the table does not exist yet
     w = fresh.write.mode("append")
     if partition:
         w = w.partitionBy(*partition)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -33,21 +32,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there.  The setting is read from the
-    session; only when it is unset (a local test session) a fresh folder
-    under the system temp directory is created and registered.
+    Iterative jobs cut their lineage there.  A folder that the context already
+    uses is kept.  Without any setting a local session gets a fresh folder under
+    the system's temporary directory; a cluster must name a shared one.
     """
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="srcprov-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(path, exist_ok=True)
-    return path
+    context.setCheckpointDir(current)
+    return context.getCheckpointDir()
 
 
 def materialize(df):
