@@ -112,6 +112,23 @@ def revision_status(diff_lines: DataFrame, kept: DataFrame) -> DataFrame:
         *REV, F.when(F.col("has_content"), "content").when(F.col("has_index"), "deleted").otherwise("empty").alias("status"))
 
 
+def net_fingerprints(diff_lines: DataFrame, numstat_lines: DataFrame) -> DataFrame:
+    """What every kept segment changes in the end, as one fingerprint of lines with their net counts.
+
+    A line that a patch only moves is removed and added again, which cancels
+    out, as it does in the order-free difference of two files.  Segments that
+    change nothing but order or white space give no row.
+    """
+    segs = segment_diffs(diff_lines)
+    kept = kept_segments(segment_facts(segs), numstat_lines).select(*REV, "seg", "path")
+    text = F.regexp_replace("line", r"\s", "")
+    net = segs.where(_is_body(F.col("line"))).groupBy(*REV, "seg", F.substr(text, F.lit(2)).alias("body")).agg(
+        F.sum(F.when(text.startswith("+"), 1).otherwise(-1)).alias("delta")).where("delta <> 0")
+    signed = F.concat(F.when(F.col("delta") > 0, "+").otherwise("-"), F.col("body"))
+    return kept.join(net.groupBy(*REV, "seg").agg(*multiset_parts(signed, F.abs("delta"))), [*REV, "seg"]).select(
+        *REV, "path", finish().alias("net_fp"))
+
+
 def patch_fingerprints(diff_lines: DataFrame, numstat_lines: DataFrame) -> DataFrame:
     """Ordered and order-free fingerprints of every kept segment's body lines.
 

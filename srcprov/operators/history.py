@@ -16,6 +16,7 @@ from srcprov.functions.iterate import CHANGED, fixpoint
 from srcprov.functions.quantile import lower_median
 from srcprov.session import materialize
 from srcprov.operators.ingest import SYMLINK, versions
+from srcprov.sources.registry import priority_rank
 
 # Late arrival: landing more than this after the commit.
 LATE_SECONDS = 30 * 86400
@@ -111,8 +112,11 @@ def monthly_churn(rows: DataFrame) -> DataFrame:
 
 def ingest_lag(rows: DataFrame) -> DataFrame:
     """Landing delay per repository: max, lower median, late count."""
-    micros = F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("committed_at").cast("timestamp"))
-    lag = rows.select("repo_url", F.floor(micros / 1_000_000).cast("bigint").alias("lag"))
+    # the times carry no zone; their plain difference does not depend on the session's
+    wait = F.col("ingested_at") - F.col("committed_at")
+    seconds = sum(F.extract(F.lit(unit), wait) * n for unit, n in
+                  (("DAY", 86400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
+    lag = rows.select("repo_url", F.floor(seconds).cast("bigint").alias("lag"))
     stats = lag.groupBy("repo_url").agg(F.count("*").alias("n_rows"), F.max("lag").alias("max_lag_s"),
                                         F.count_if(F.col("lag") > LATE_SECONDS).alias("n_late"))
     med = lower_median(lag, ["repo_url"], "lag").withColumnRenamed("lag", "p50_lag_s")
@@ -144,6 +148,49 @@ def hot_filenames(rows: DataFrame, top: int = HOT_NAMES) -> DataFrame:
     return per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
 
 
+def revision_fanout(file_versions: DataFrame, compacted: DataFrame) -> DataFrame:
+    """Per revision: repositories holding it, those with rows left after compaction, and these rows."""
+    held = file_versions.groupBy("revision").agg(F.count_distinct("repo_url").alias("n_repos"))
+    left = compacted.groupBy("revision").agg(F.count_distinct("repo_url").alias("n_surviving"), F.count("*").alias("n_rows"))
+    return held.join(left, "revision", "left").select(
+        "revision", "n_repos", F.coalesce("n_surviving", F.lit(0)).cast("bigint").alias("n_surviving"),
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
+
+
+def missing_patches(file_versions: DataFrame, patches: DataFrame, registry: DataFrame) -> DataFrame:
+    """Changes of a project's main repository that a fork with the same file never got.
+
+    The main repository has the lowest priority number.  A fork lacks a change
+    when it held the file earlier and has, for that path, neither the revision,
+    nor the resulting blob, nor an equal patch, at any time.  Each of these is an
+    anti join on a key that includes the revision, blob or patch, so a path that
+    every revision touches is spread.
+    """
+    repos = registry.where((F.col("kind") == "project") & F.col("repo_url").isNotNull()).groupBy(
+        "project", "repo_url").agg(F.min(priority_rank(F.col("priority"))).alias("rank"))
+    main = repos.groupBy("project").agg(F.min(F.struct("rank", "repo_url"))["repo_url"].alias("main_repo"))
+    forks = repos.join(main, "project").where("repo_url <> main_repo").select("project", "main_repo", F.col("repo_url").alias("fork"))
+    rows = materialize(file_versions.select(
+        "repo_url", "revision", F.col("filepath").alias("path"), "commit_seq", "blob_id").distinct())
+    patches = materialize(patches.select("repo_url", "revision", "path", "patch_fp"))
+
+    key = ["main_repo", "revision", "path"]
+    of_main = rows.withColumnRenamed("repo_url", "main_repo").join(main.select("main_repo").distinct(), "main_repo", "left_semi")
+    recorded = patches.withColumnRenamed("repo_url", "main_repo")
+    changes = of_main.groupBy(*key).agg(F.max("commit_seq").alias("at")).join(recorded, key, "left_semi")
+    held = rows.groupBy(F.col("repo_url").alias("fork"), "path").agg(F.min("commit_seq").alias("since")).join(forks, "fork")
+    open_ = changes.join(held, ["main_repo", "path"]).where("since < at").select("project", "fork", *key)
+
+    of_fork = rows.withColumnRenamed("repo_url", "fork")
+    open_ = materialize(open_.join(of_fork, ["fork", "path", "revision"], "left_anti"))
+    same_blob = open_.join(of_main.select(*key, "blob_id"), key).join(of_fork, ["fork", "path", "blob_id"], "left_semi")
+    same_patch = open_.join(recorded, key).join(
+        patches.withColumnRenamed("repo_url", "fork"), ["fork", "path", "patch_fp"], "left_semi")
+    out = ["project", "fork", *key]
+    return open_.join(same_blob.select(*out).unionAll(same_patch.select(*out)), out, "left_anti").select(
+        "project", "fork", "main_repo", "revision", "path")
+
+
 def merge_duplicates(rows: DataFrame) -> DataFrame:
     """Merge rows whose content at the same path appeared earlier in the project's history."""
     order = F.struct("is_merge", "commit_seq", "revision", "repo_url", "file_id")

@@ -365,7 +365,7 @@ def build_inputs(kinds: DataFrame, dirs: DataFrame, created: DataFrame, runs: Da
         "trace_id", "path", rel.alias("rel_path"), "first_line")
 
 
-def failed_opens(events: DataFrame, trace_lines: DataFrame, kinds: DataFrame) -> DataFrame:
+def failed_opens(events: DataFrame, trace_lines: DataFrame) -> DataFrame:
     """Paths looked for and not found, with attempts and whether some open found them."""
     body = F.regexp_replace(F.col("line"), PREFIX, "")
     errs = trace_lines.select("trace_id", "line_no", F.regexp_extract(body, ERROR, 1).alias("error"))
@@ -373,7 +373,9 @@ def failed_opens(events: DataFrame, trace_lines: DataFrame, kinds: DataFrame) ->
                           & F.col("arg").isNotNull()).join(errs, ["trace_id", "line_no"]).where(F.col("error") != "")
     agg = failed.groupBy("trace_id", "arg", "error").agg(F.count("*").alias("attempts"),
                                                           F.min("line_no").alias("first_line"))
-    found = kinds.select("trace_id", "resolved").distinct()
+    found = completed_calls(events).where(
+        F.col("call").isin(OPEN_CALLS) & (F.col("ret") >= 0) & F.col("resolved").isNotNull()).select(
+        "trace_id", "resolved").distinct()
     parts = F.split(F.col("resolved"), "/")
     # every '/'-suffix of a found path, plus the path itself: the arg matches one of them
     suffixes = found.select("trace_id", F.explode(F.array_union(
@@ -438,5 +440,6 @@ def trace_summary(runs: DataFrame, trace_lines: DataFrame, edges: DataFrame, kin
     out = runs.select("trace_id")
     for part in (n_lines, procs, k, ins, cr):
         out = out.join(part, "trace_id", "left")
-    return out.select("trace_id", _zero("n_lines"), (F.lit(1) + F.coalesce("n_children", F.lit(0))).cast("bigint").alias("n_processes"),
+    return out.select("trace_id", _zero("n_lines"), 
+                      F.when(F.col("n_lines").isNull(), 0).otherwise(1 + F.coalesce("n_children", F.lit(0))).cast("bigint").alias("n_processes"),
                       _zero("n_open"), _zero("n_create"), _zero("n_dir"), _zero("n_inputs"), _zero("n_created"))

@@ -13,7 +13,7 @@ over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from srcprov.functions import digest as dg
@@ -151,7 +151,8 @@ def nearest(needing: DataFrame, cand: DataFrame) -> DataFrame:
     best = scored.groupBy("filename", "q_sha").agg(F.min("m").alias("m"))
     return needing.join(best.withColumnRenamed("q_sha", "sha256"), ["filename", "sha256"]).select(
         "scan_file_id", F.col("m.repo_url").alias("match_repo"), F.col("m.revision").alias("match_revision"),
-        F.col("m.filepath").alias("match_path"), F.col("m.distance").cast("int").alias("distance"))
+        F.col("m.filepath").alias("match_path"), F.col("m.distance").cast("int").alias("distance"),
+        F.col("m.sha256").alias("match_sha256"))
 
 
 def near_candidates(files: DataFrame, cand: DataFrame) -> DataFrame:
@@ -198,6 +199,7 @@ def verify(files: DataFrame, known_files: DataFrame, package_origins: DataFrame,
         F.when(is_exact, best["revision"]).when(verdict == "notexact", F.col("match_revision")).alias("match_revision"),
         F.when(is_exact, best["filepath"]).when(verdict == "notexact", F.col("match_path")).alias("match_path"),
         F.when(is_exact, F.lit(0)).when(verdict == "notexact", F.col("distance")).cast("int").alias("distance"),
+        "match_sha256",
     )
 
 
@@ -260,6 +262,41 @@ def drop_provenance(verdicts: DataFrame) -> DataFrame:
         F.avg(F.when(v == "notexact", F.col("distance").cast("double"))).alias("mean_distance"))
 
 
+def drift_by_package(verdicts: DataFrame, known_files: DataFrame) -> DataFrame:
+    """Per drop and known package version: its locally changed files, their mean distance, and the rank by it."""
+    known = known_files.select(F.lower("sha256").alias("match_sha256"), "package", "version").distinct()
+    means = verdicts.where(F.col("verdict") == "notexact").join(known, "match_sha256").groupBy(
+        "scan_id", "package", "version").agg(F.count("*").alias("n_changed"), F.avg("distance").alias("mean_distance"))
+    return means.withColumn("rank", F.rank().over(Window.partitionBy("scan_id").orderBy(F.desc("mean_distance"))))
+
+
+def declared_packages(files: DataFrame, declared: DataFrame, known_files: DataFrame) -> DataFrame:
+    """Each drop's contents against the packages its delivery note declares.
+
+    ``declared`` = (scan_id, package, version); a null version stands for all
+    versions of the package.  The status is the first that applies: declared,
+    other_version, undeclared, unknown; contents of a declared version that the
+    drop lacks are missing.
+    """
+    known = known_files.select(F.lower("sha256").alias("sha256"), "package", "version").distinct()
+    found = files.groupBy("scan_id", "sha256").agg(
+        F.count("*").alias("n_files"), F.array_sort(F.collect_set("path")).alias("paths"))
+    notes = declared.groupBy("scan_id", "package").agg(
+        F.bool_or(F.col("version").isNull()).alias("any_version"), F.collect_set("version").alias("versions"))
+    match = F.when(F.col("any_version") | F.array_contains("versions", F.col("version")), 1).when(
+        F.col("any_version").isNotNull(), 2).otherwise(3)
+    best = found.select("scan_id", "sha256").join(known, "sha256").join(notes, ["scan_id", "package"], "left").groupBy(
+        "scan_id", "sha256").agg(F.min(match).alias("best"))
+    status = F.when(F.col("best") == 1, "declared").when(F.col("best") == 2, "other_version").when(
+        F.col("best") == 3, "undeclared").otherwise("unknown")
+    there = found.join(best, ["scan_id", "sha256"], "left").select("scan_id", "sha256", status.alias("status"), "n_files", "paths")
+    missing = declared.join(known, ["package", "version"]).where(F.col("sha256") != F.sha2(F.lit(""), 256)).select(
+        "scan_id", "sha256").distinct().join(found, ["scan_id", "sha256"], "left_anti")
+    return there.unionByName(missing.select(
+        "scan_id", "sha256", F.lit("missing").alias("status"), F.lit(0).cast("bigint").alias("n_files"),
+        F.array().cast("array<string>").alias("paths")))
+
+
 def _lines(df: DataFrame, id_col: str) -> DataFrame:
     """Lines of binary content, byte-exact; a trailing newline ends the last line."""
     text = F.decode(F.col("content"), "ISO-8859-1")
@@ -287,10 +324,13 @@ def delta_fingerprints(delta: DataFrame) -> DataFrame:
     """Signed-line multiset fingerprints of each file's delta, both directions.
 
     ``forward`` treats the upstream version as old and the scanned file as
-    new; ``backward`` the reverse.  Comparable with the ``line_fp`` of
-    recorded patches.
+    new; ``backward`` the reverse.  Comparable with the ``net_fp`` of
+    recorded patches: lines count without their white space, and equal ones
+    cancel out.
     """
-    body = F.regexp_replace(F.col("line"), r"\s", "")
+    delta = delta.groupBy("scan_file_id", F.regexp_replace("line", r"\s", "").alias("body")).agg(
+        F.sum("delta").alias("delta")).where("delta <> 0")
+    body = F.col("body")
     w = F.abs(F.col("delta"))
     fwd = F.concat(F.when(F.col("delta") > 0, "+").otherwise("-"), body)
     bwd = F.concat(F.when(F.col("delta") > 0, "-").otherwise("+"), body)
@@ -305,9 +345,9 @@ def known_patches(pairs: DataFrame, delta: DataFrame, patches: DataFrame) -> Dat
     scanned file; direction 2: the reverse.  Direction 1 is preferred.
     """
     fp = delta_fingerprints(delta)
-    rec = patches.groupBy("line_fp").agg(F.min(F.struct("repo_url", "revision", "path")).alias("p"))
-    f1 = fp.join(rec.select(F.col("line_fp").alias("forward"), F.col("p").alias("p1")), "forward", "left")
-    f2 = f1.join(rec.select(F.col("line_fp").alias("backward"), F.col("p").alias("p2")), "backward", "left")
+    rec = patches.groupBy("net_fp").agg(F.min(F.struct("repo_url", "revision", "path")).alias("p"))
+    f1 = fp.join(rec.select(F.col("net_fp").alias("forward"), F.col("p").alias("p1")), "forward", "left")
+    f2 = f1.join(rec.select(F.col("net_fp").alias("backward"), F.col("p").alias("p2")), "backward", "left")
     hit = F.coalesce("p1", "p2")
     out = pairs.select("scan_file_id", "match_repo", "match_revision", "match_path").join(f2, "scan_file_id", "left")
     return out.select(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from srcprov.operators import ingest
 from srcprov.sources.registry import load_repos as load_registry
 from srcprov.sources.registry import repo_dim
 from srcprov.session import materialize
-from srcprov.sources.tables import Tables
+from srcprov.sources.tables import Tables, read_if_there
 
 
 def _fp(t: Tables, with_digest: bool = False) -> DataFrame:
@@ -67,6 +66,17 @@ def tombstones(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.tombstones(fp, ingest.compact_history(fp, repo_dim(t.repo_registry)), _status(t))
 
 
+def revision_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Repositories that hold each revision, and those whose copy survives compaction."""
+    return ops.revision_fanout(Tables(spark, folder).file_versions, compact_history(spark, folder))
+
+
+def missing_patches(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of each project's main repository that its forks lack."""
+    t = Tables(spark, folder)
+    return ops.missing_patches(t.file_versions, diff_ops.patch_fingerprints(t.diff_lines, t.numstat_lines), t.repo_registry)
+
+
 def new_revisions_against(spark: SparkSession, folder: str, store: DataFrame) -> DataFrame:
     """Revisions of the folder's history still to fingerprint, given what ``store`` holds."""
     t = Tables(spark, folder)
@@ -173,14 +183,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def _append_new(df: DataFrame, path: str, key: list[str], partition: list[str] | None = None) -> None:
     """Append rows whose key the table at ``path`` does not hold yet (idempotent re-runs)."""
-    spark = df.sparkSession
-    try:
-        have = spark.read.parquet(path).select(*key)
-        fresh = df.join(have, key, "left_anti")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        fresh = df  # the table does not exist yet
+    have = read_if_there(df.sparkSession, path)
+    fresh = df if have is None else df.join(have.select(*key), key, "left_anti")
     w = fresh.write.mode("append")
     if partition:
         w = w.partitionBy(*partition)
@@ -190,10 +194,15 @@ def _append_new(df: DataFrame, path: str, key: list[str], partition: list[str] |
 def write_store(spark: SparkSession, folder: str, store: str) -> None:
     """Ingest into the store: fingerprints (by project), revision status, patches.
 
-    Re-running over the same input adds no rows.
+    Re-running over the same input adds no rows, also after a compaction: what
+    that removed is listed in the store and stays out.
     """
     t = Tables(spark, folder)
-    _append_new(_fp(t, with_digest=True), f"{store}/fingerprints", ["repo_url", "revision", "filepath"], ["project"])
+    fp = _fp(t, with_digest=True)
+    removed = read_if_there(spark, f"{store}/removed")
+    if removed is not None:
+        fp = fp.join(removed, ingest.KEY, "left_anti")
+    _append_new(fp, f"{store}/fingerprints", ingest.KEY, ["project"])
     status = _status(t).where(F.col("status").isin("empty", "deleted"))
     _append_new(status, f"{store}/revision_status", ["repo_url", "revision"])
     _append_new(diff_ops.patch_fingerprints(t.diff_lines, t.numstat_lines), f"{store}/patches",
@@ -211,12 +220,13 @@ def compact_store(spark: SparkSession, store: str, registry: DataFrame) -> DataF
     fp = spark.read.parquet(f"{store}/fingerprints")
     kept = ingest.compact_history(fp, repo_dim(registry))
     removed = fp.join(kept.select("repo_url", "revision", "filepath"), ["repo_url", "revision", "filepath"], "left_anti")
+    # listed before the rows go, so a run that is cut short cannot bring them back
+    _append_new(removed.select(*ingest.KEY), f"{store}/removed", ingest.KEY)
     touched = removed.select("project").distinct()
     stage = f"{store}/_staging/compact-{uuid.uuid4().hex}"
     kept.join(touched, "project", "left_semi").write.mode("overwrite").partitionBy("project").parquet(stage)
-    try:
-        status = spark.read.parquet(f"{store}/revision_status")
-    except Exception:  # no status table yet
+    status = read_if_there(spark, f"{store}/revision_status")
+    if status is None:
         status = spark.createDataFrame([], "repo_url string, revision string, status string")
     dead = ingest.tombstones(fp, kept, status).withColumn("status", F.lit("deleted"))
     dead_path = f"{stage}-tombstones"

@@ -106,7 +106,7 @@ def ignored_paths(spark: SparkSession, folder: str) -> DataFrame:
 def failed_opens(spark: SparkSession, folder: str) -> DataFrame:
     """Paths looked for and never found."""
     job = TraceJob(spark, folder)
-    return ops.failed_opens(job.events, job.lines, job.kinds)
+    return ops.failed_opens(job.events, job.lines)
 
 
 def trace_build_inputs(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,7 +143,7 @@ def near_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def verify_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict and match of every scanned file."""
-    return VerifyJob(spark, folder).verdicts
+    return VerifyJob(spark, folder).verdicts.drop("match_sha256")
 
 
 def nearest_upstream(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,6 +174,18 @@ def drop_provenance(spark: SparkSession, folder: str) -> DataFrame:
     return ops.drop_provenance(VerifyJob(spark, folder).verdicts)
 
 
+def drop_drift_by_package(spark: SparkSession, folder: str) -> DataFrame:
+    """Which known package versions each drop changed most."""
+    job = VerifyJob(spark, folder)
+    return ops.drift_by_package(job.verdicts, job.t.known_files)
+
+
+def verify_declared_packages(spark: SparkSession, folder: str) -> DataFrame:
+    """Contents of each drop against its delivery note."""
+    job = VerifyJob(spark, folder)
+    return ops.declared_packages(job.files, job.t.drop_packages, job.t.known_files)
+
+
 def _pairs_with_contents(job: VerifyJob):
     pairs = job.verdicts.where(F.col("verdict") == "notexact").select(
         "scan_file_id", "match_repo", "match_revision", "match_path")
@@ -196,7 +208,7 @@ def known_patches(spark: SparkSession, folder: str) -> DataFrame:
     job = VerifyJob(spark, folder)
     pairs, scan_contents, up_contents = _pairs_with_contents(job)
     delta = ops.line_delta(pairs, scan_contents, up_contents)
-    patches = diff_ops.patch_fingerprints(job.t.diff_lines, job.t.numstat_lines)
+    patches = diff_ops.net_fingerprints(job.t.diff_lines, job.t.numstat_lines)
     return ops.known_patches(pairs, delta, patches)
 
 
@@ -210,7 +222,7 @@ def write_reports(spark: SparkSession, folder: str, out: str) -> None:
     its files read back in path order).
     """
     job = VerifyJob(spark, folder)
-    verdicts = job.verdicts
+    verdicts = job.verdicts.drop("match_sha256")
     verdicts.write.mode("overwrite").partitionBy("scan_id").parquet(f"{out}/verdicts")
     ops.scorecard(verdicts).write.mode("overwrite").parquet(f"{out}/scorecard")
     order = ["scan_id", "path", "scan_file_id"]

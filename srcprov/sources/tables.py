@@ -6,6 +6,7 @@ declared, never inferred, so a malformed file fails at the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -20,6 +21,7 @@ SCHEMAS = {
     "diff_lines": "repo_url string, revision string, line_no bigint, line string",
     "numstat_lines": "repo_url string, revision string, line_no bigint, line string",
     "scan_files": "scan_file_id bigint, scan_id bigint, path string, content binary, is_symlink boolean",
+    "drop_packages": "scan_id bigint, package string, version string",
     "snapshot_files": "repo_url string, tag string, path string, content binary, is_symlink boolean",
     "tag_pairs": "pair_id bigint, repo_a string, tag_a string, repo_b string, tag_b string",
     "trace_runs": "trace_id bigint, project string, base_path string, recorded_at timestamp_ntz",
@@ -32,6 +34,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path``, or None when nothing has been written there yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        # a partitioned write without rows leaves a folder without any file to take a schema from
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, path).file_versions``."""
 

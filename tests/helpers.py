@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["repo_registry", "trust_settings", "package_origins", "known_files", "file_versions", "diff_lines",
-          "numstat_lines", "scan_files", "snapshot_files", "tag_pairs", "trace_runs", "trace_lines"]
+          "numstat_lines", "scan_files", "drop_packages", "snapshot_files", "tag_pairs", "trace_runs", "trace_lines"]
 
 
 def _norm(v):

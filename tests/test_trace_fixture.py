@@ -76,7 +76,7 @@ def test_pairs_tree_and_kinds(spark, folder):
 def test_failed_opens_and_summary(spark, folder):
     assert [tuple(r) for r in trace.failed_opens(spark, folder).collect()] == [(1, "/b/d.h", "ENOENT", 1, 15, False)]
     summary = sorted(tuple(r) for r in trace.trace_summary(spark, folder).collect())
-    assert summary == [(1, 23, 2, 10, 3, 1, 4, 4), (2, 0, 1, 0, 0, 0, 0, 0)]
+    assert summary == [(1, 23, 2, 10, 3, 1, 4, 4), (2, 0, 0, 0, 0, 0, 0, 0)]
 
 
 def test_normalized_paths_match_resolved(spark, folder):
