@@ -92,15 +92,17 @@ def fingerprints(file_versions: DataFrame, numstat_lines: DataFrame, repos: Data
     rows = materialize(versions(file_versions))
     kept = materialize(first_seen(kept_rows(rows, numstat_lines, repos)))
     if not with_digest:
-        return kept.select(
-            "repo_url", "revision", "filepath", paths.basename(F.col("filepath")).alias("filename"), "project", "sha256",
-            F.lit(None).cast("string").alias("digest"),
-            F.when(F.col("is_merge"), "merge").otherwise("normal").alias("revision_type"), "blob_id")
+        return fingerprint_columns(kept.withColumn("digest", F.lit(None).cast("string")))
     contents = file_versions.where((F.col("file_mode") != SYMLINK) & (F.octet_length("content") >= dg.MIN_SIZE)).select(
         sha256_hex(F.col("content")).alias("sha256"), "content").join(
         kept.select("sha256").distinct(), "sha256", "left_semi")
     digests = dg.content_digests(dg.distinct_contents(contents))
-    return kept.join(digests, "sha256", "left").select(
+    return fingerprint_columns(kept.join(digests, "sha256", "left"))
+
+
+def fingerprint_columns(kept: DataFrame) -> DataFrame:
+    """Kept version rows with their digest, as the store holds them."""
+    return kept.select(
         "repo_url", "revision", "filepath", paths.basename(F.col("filepath")).alias("filename"), "project", "sha256",
         "digest", F.when(F.col("is_merge"), "merge").otherwise("normal").alias("revision_type"), "blob_id")
 

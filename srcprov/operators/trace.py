@@ -80,19 +80,21 @@ def parse_trace(trace_lines: DataFrame) -> DataFrame:
     )
 
 
-def pid_lives(trace_lines: DataFrame) -> DataFrame:
-    """Incarnations of each pid key: an exit notice ends a life."""
+def line_lives(trace_lines: DataFrame) -> DataFrame:
+    """The process of each line: its pid key and which incarnation of it; an exit notice ends a life."""
     body = F.regexp_replace(F.col("line"), PREFIX, "")
     keyed = trace_lines.select(
         "trace_id", "line_no",
         F.coalesce(_nonempty(F.regexp_extract("line", PREFIX, 1)).try_cast("bigint"), F.lit(0)).alias("pid"),
         body.rlike(EXIT).alias("is_exit"))
     counted = running_sums(keyed, ["trace_id", "pid"], "line_no", {"exits": F.col("is_exit").cast("int")})
-    return (
-        counted.withColumn("life", F.col("exits") - F.col("is_exit").cast("bigint"))
-        .groupBy("trace_id", "pid", "life")
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"), F.count("*").alias("n_lines"))
-    )
+    return counted.select("trace_id", "line_no", "pid", (F.col("exits") - F.col("is_exit").cast("bigint")).alias("life"))
+
+
+def pid_lives(trace_lines: DataFrame) -> DataFrame:
+    """Incarnations of each pid key."""
+    return line_lives(trace_lines).groupBy("trace_id", "pid", "life").agg(
+        F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"), F.count("*").alias("n_lines"))
 
 
 def pair_calls(events: DataFrame) -> DataFrame:
@@ -234,14 +236,13 @@ def _apply(state, start):
         paths.normalize(F.concat(root, F.lit("/"), F.coalesce(state["rel"], F.lit("")))))
 
 
-def carry_cwd(events: DataFrame, runs: DataFrame) -> DataFrame:
+def carry_cwd(events: DataFrame, runs: DataFrame, calls: DataFrame) -> DataFrame:
     """The working directory of every parsed line's process before the line acts.
 
     The top process starts in its first getcwd directory, else the trace's
     base path; a child starts with its parent's directory at the clone/vfork
     line; chdir/fchdir successes move it.
     """
-    calls = completed_calls(events)
     state_ev = _cwd_events(calls)
     lines = events.select("trace_id", "line_no", "pid", "pid_key").join(
         state_ev, ["trace_id", "pid_key", "line_no"], "left")
@@ -269,12 +270,12 @@ def carry_cwd(events: DataFrame, runs: DataFrame) -> DataFrame:
         _apply(F.col("before"), F.coalesce("start", "default_cwd")).alias("cwd"))
 
 
-def open_kinds(events: DataFrame, runs: DataFrame) -> DataFrame:
+def open_kinds(calls: DataFrame, runs: DataFrame) -> DataFrame:
     """Successful opens (complete or paired) classified DIR / CREATE / OPEN, with in_base."""
     kind = (F.when(_has(F.col("flags"), "O_DIRECTORY"), "DIR")
             .when(is_create(F.col("flags")), "CREATE")
             .otherwise("OPEN"))
-    opens = completed_calls(events).where(
+    opens = calls.where(
         F.col("call").isin(OPEN_CALLS) & (F.col("ret") >= 0) & F.col("resolved").isNotNull())
     return opens.join(runs.select("trace_id", "base_path"), "trace_id").select(
         "trace_id", "line_no", "first_line", "pid", "pid_key", paths.normalize(F.col("resolved")).alias("path"),
@@ -302,12 +303,22 @@ def normalize_paths(events: DataFrame, cwd: DataFrame) -> DataFrame:
                          F.coalesce(norm == F.col("resolved"), F.lit(False)).alias("matches_resolved"))
 
 
-def ignored_paths(events: DataFrame, runs: DataFrame, cwd: DataFrame, kinds: DataFrame) -> DataFrame:
+def renames(calls: DataFrame, cwd: DataFrame) -> DataFrame:
+    """Successful renames at line ``r`` from ``src`` to ``path``, resolved where the call started."""
+    done = calls.where((F.col("call") == "rename") & (F.col("ret") == 0) & F.col("arg").isNotNull() & F.col("target").isNotNull())
+    return done.join(cwd.select("trace_id", F.col("line_no").alias("first_line"), "cwd"), ["trace_id", "first_line"], "left").select(
+        "trace_id", F.col("line_no").alias("r"),
+        paths.normalize(paths.join_cwd(F.col("cwd"), F.col("arg"))).alias("src"),
+        paths.normalize(paths.join_cwd(F.col("cwd"), F.col("target"))).alias("path"))
+
+
+def ignored_paths(events: DataFrame, runs: DataFrame, cwd: DataFrame, kinds: DataFrame, moves: DataFrame) -> DataFrame:
     """Files the build created itself, carried along renames in time order.
 
     Seeds: least line of a CREATE inside the base path, counting an
     interrupted create at its unfinished line.  A successful rename s -> t at
-    line r gives t ``created_at = r`` when s was created before r.
+    line r gives t ``created_at = r`` when s was created before r; ``moves``
+    are :func:`renames`.
     """
     base = runs.select("trace_id", "base_path")
     cwd_of = cwd.select("trace_id", "line_no", "cwd")
@@ -320,15 +331,8 @@ def ignored_paths(events: DataFrame, runs: DataFrame, cwd: DataFrame, kinds: Dat
         "trace_id", pending_path.alias("path"), F.col("line_no").alias("created_at"))
     seeds = seeds_done.unionByName(seeds_pending).groupBy("trace_id", "path").agg(F.min("created_at").alias("created_at"))
 
-    renames = completed_calls(events).where((F.col("call") == "rename") & (F.col("ret") == 0)
-                                            & F.col("arg").isNotNull() & F.col("target").isNotNull())
-    renames = renames.join(cwd_of.withColumnRenamed("line_no", "first_line"), ["trace_id", "first_line"], "left").select(
-        "trace_id", F.col("line_no").alias("r"),
-        paths.normalize(paths.join_cwd(F.col("cwd"), F.col("arg"))).alias("src"),
-        paths.normalize(paths.join_cwd(F.col("cwd"), F.col("target"))).alias("path"))
-
     def step(cur: DataFrame) -> DataFrame:
-        moved = renames.join(cur.select("trace_id", F.col("path").alias("src"), F.col("created_at").alias("src_at")),
+        moved = moves.join(cur.select("trace_id", F.col("path").alias("src"), F.col("created_at").alias("src_at")),
                              ["trace_id", "src"]).where(F.col("src_at") < F.col("r")).select(
             "trace_id", "path", F.col("r").alias("created_at"), F.lit(True).alias("moved"))
         # the least (created_at, moved) per path: moved only when a rename gives a new or earlier time
@@ -339,10 +343,10 @@ def ignored_paths(events: DataFrame, runs: DataFrame, cwd: DataFrame, kinds: Dat
     return fixpoint(seeds, step)
 
 
-def dir_marks(events: DataFrame, cwd: DataFrame, kinds: DataFrame) -> DataFrame:
+def dir_marks(calls: DataFrame, cwd: DataFrame, kinds: DataFrame) -> DataFrame:
     """(trace, path, line) where a path is used as a directory."""
     opened = kinds.where(F.col("kind") == "DIR").select("trace_id", "path", "line_no")
-    calls = completed_calls(events).where(
+    calls = calls.where(
         ((F.col("call").isin("chdir", "fchdir") & (F.col("ret") == 0)) | (F.col("call") == "getcwd"))
         & F.col("arg").isNotNull())
     moved = calls.join(cwd.select("trace_id", F.col("line_no").alias("first_line"), "cwd"),
@@ -365,7 +369,7 @@ def build_inputs(kinds: DataFrame, dirs: DataFrame, created: DataFrame, runs: Da
         "trace_id", "path", rel.alias("rel_path"), "first_line")
 
 
-def failed_opens(events: DataFrame, trace_lines: DataFrame) -> DataFrame:
+def failed_opens(events: DataFrame, trace_lines: DataFrame, calls: DataFrame) -> DataFrame:
     """Paths looked for and not found, with attempts and whether some open found them."""
     body = F.regexp_replace(F.col("line"), PREFIX, "")
     errs = trace_lines.select("trace_id", "line_no", F.regexp_extract(body, ERROR, 1).alias("error"))
@@ -373,7 +377,7 @@ def failed_opens(events: DataFrame, trace_lines: DataFrame) -> DataFrame:
                           & F.col("arg").isNotNull()).join(errs, ["trace_id", "line_no"]).where(F.col("error") != "")
     agg = failed.groupBy("trace_id", "arg", "error").agg(F.count("*").alias("attempts"),
                                                           F.min("line_no").alias("first_line"))
-    found = completed_calls(events).where(
+    found = calls.where(
         F.col("call").isin(OPEN_CALLS) & (F.col("ret") >= 0) & F.col("resolved").isNotNull()).select(
         "trace_id", "resolved").distinct()
     parts = F.split(F.col("resolved"), "/")
@@ -402,19 +406,50 @@ def top_pid(trace_lines: DataFrame, events: DataFrame, tree: DataFrame) -> DataF
     return trace_lines.select("trace_id").distinct().join(reveal, "trace_id", "left")
 
 
+def output_sources(kinds: DataFrame, lives: DataFrame, moves: DataFrame, inputs: DataFrame, created: DataFrame) -> DataFrame:
+    """The build inputs that each created file was made from, also through intermediate files.
+
+    A process makes every file it creates from every file it opens.  Files and
+    processes are the nodes of one graph (a process that reads m files and
+    writes n gives m + n edges, not m x n), and each input is passed along the
+    edges until it reaches nothing new.  ``lives`` are :func:`line_lives`,
+    ``moves`` :func:`renames`.
+    """
+    opens = kinds.join(lives.select("trace_id", "line_no", "life"), ["trace_id", "line_no"]).select(
+        "trace_id", "kind", "path", F.concat_ws(":", "pid_key", "life").alias("process"))
+    edges = materialize(
+        opens.where("kind = 'OPEN'").select("trace_id", F.col("path").alias("node"), F.col("process").alias("to")).unionAll(
+            opens.where("kind = 'CREATE'").select("trace_id", "process", "path")).unionAll(
+            moves.select("trace_id", "src", "path")).distinct())
+
+    def onward(reached: DataFrame) -> DataFrame:
+        return reached.join(edges, ["trace_id", "node"]).select(
+            "trace_id", F.col("to").alias("node"), "source", F.lit(True).alias("fresh")).distinct()
+
+    def step(cur: DataFrame) -> DataFrame:
+        both = cur.withColumn("fresh", F.lit(False)).unionAll(onward(cur.where("fresh")))
+        return both.groupBy("trace_id", "node", "source").agg(F.min("fresh").alias("fresh")).withColumn(CHANGED, F.col("fresh"))
+
+    start = onward(inputs.select("trace_id", F.col("path").alias("node"), F.col("path").alias("source")))
+    return fixpoint(start, step).withColumnRenamed("node", "output").join(
+        created.select("trace_id", F.col("path").alias("output")), ["trace_id", "output"], "left_semi").select(
+        "trace_id", "output", "source")
+
+
 def build_manifest(inputs: DataFrame, tree: DataFrame) -> DataFrame:
-    """Manifest rows for inputs that are files of the source tree listing.
+    """Manifest rows for inputs that are files of their project's source tree listing.
 
-    ``tree`` = (trace_id, filepath).  A rel_path that is a directory prefix
+    ``inputs`` carry their ``project``; ``tree`` = (project, filepath), listed
+    once however many traces the project has.  A rel_path that is a directory prefix
     of some listed path is a directory and dropped.
     """
-    files = tree.select("trace_id", F.col("filepath").alias("rel_path")).distinct()
+    files = tree.select("project", F.col("filepath").alias("rel_path")).distinct()
     parts = F.split(F.col("filepath"), "/")
-    dirs = tree.select("trace_id", F.explode(F.transform(
+    dirs = tree.select("project", F.explode(F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
         lambda i: F.array_join(F.slice(parts, 1, i), "/"))).alias("rel_path"),
-        F.size(parts).alias("n")).where(F.col("n") > 1).select("trace_id", "rel_path").distinct()
-    kept = inputs.join(files, ["trace_id", "rel_path"], "left_semi").join(dirs, ["trace_id", "rel_path"], "left_anti")
+        F.size(parts).alias("n")).where(F.col("n") > 1).select("project", "rel_path").distinct()
+    kept = inputs.join(files, ["project", "rel_path"], "left_semi").join(dirs, ["project", "rel_path"], "left_anti")
     return kept.select("trace_id", "rel_path", paths.dirname(F.col("rel_path")).alias("directory"),
                        paths.basename(F.col("rel_path")).alias("filename"))
 

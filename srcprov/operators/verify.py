@@ -25,8 +25,8 @@ from srcprov.sources.registry import priority_rank, trusted_pairs
 
 # Score of a file that is unmatched or undetermined.
 UNMATCHED_SCORE = 400
-# Candidate contents per salted task of one file name.
-SALT_ROWS = 20000
+# Contents of one file name that a task holds from either side of the nearest match.
+SALT_ROWS = 4000
 
 
 def scanned(scan_files: DataFrame) -> DataFrame:
@@ -119,12 +119,21 @@ def with_digests(rows: DataFrame, contents: DataFrame) -> DataFrame:
     return rows.join(d, "sha256")
 
 
-def _salted(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Spread each block key over ceil(right rows / SALT_ROWS) salts; the left side is copied per salt."""
-    freq = right.groupBy(key).agg(F.ceil(F.count("*") / SALT_ROWS).cast("int").alias("__salts"))
-    r = right.join(freq, key).withColumn("__salt", F.pmod(F.xxhash64("sha256"), F.col("__salts")).cast("int"))
-    lft = left.join(freq, key).withColumn("__salt", F.explode(F.sequence(F.lit(0), F.col("__salts") - 1)))
-    return lft.drop("__salts"), r.drop("__salts")
+def _blocked(left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Cut both sides of each key into blocks of about SALT_ROWS rows, so that every pair of blocks is a join key.
+
+    A row is copied once for each block of the other side; ``__l`` and ``__r`` number the blocks.
+    """
+    def blocks(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.ceil(F.count("*") / SALT_ROWS).cast("int").alias(name))
+
+    n = blocks(left, "__nl").join(blocks(right, "__nr"), key)
+
+    def placed(df: DataFrame, own: str, other: str, content: str) -> DataFrame:
+        return df.join(n, key).withColumn(f"__{own}", F.pmod(F.xxhash64(content), F.col(f"__n{own}")).cast("int")).withColumn(
+            f"__{other}", F.explode(F.sequence(F.lit(0), F.col(f"__n{other}") - 1))).drop("__nl", "__nr")
+
+    return placed(left, "l", "r", "q_sha"), placed(right, "r", "l", "sha256")
 
 
 def nearest(needing: DataFrame, cand: DataFrame) -> DataFrame:
@@ -134,7 +143,7 @@ def nearest(needing: DataFrame, cand: DataFrame) -> DataFrame:
     versions with digest.  Scanned files that share a name and content (the
     same file in many drops) are one query; each candidate content is first
     reduced to its best version (lowest priority, then repo, revision, path).
-    One pass over the salted same-name join then takes, per query, the least
+    One pass over the blocked same-name join then takes, per query, the least
     (distance, priority, candidate sha256, repo, revision, path): a plain
     ``min`` that combines map-side, so the quadratic join is evaluated once.
     """
@@ -142,8 +151,8 @@ def nearest(needing: DataFrame, cand: DataFrame) -> DataFrame:
     contents = cand.groupBy("filename", "sha256").agg(
         F.min(F.struct("rank", "repo_url", "revision", "filepath")).alias("bv"), F.min("digest").alias("digest"))
     contents = contents.select("filename", "sha256", "bv", dg.digest_struct(F.col("digest")).alias("cd"))
-    lft, rgt = _salted(queries, contents, "filename")
-    scored = lft.join(rgt, ["filename", "__salt"]).select(
+    lft, rgt = _blocked(queries, contents, "filename")
+    scored = lft.join(rgt, ["filename", "__l", "__r"]).select(
         "filename", "q_sha", F.struct(
             dg.struct_distance(F.col("d"), F.col("cd")).alias("distance"), F.col("bv.rank").alias("rank"),
             F.col("sha256"), F.col("bv.repo_url").alias("repo_url"), F.col("bv.revision").alias("revision"),
@@ -176,13 +185,15 @@ def verify(files: DataFrame, known_files: DataFrame, package_origins: DataFrame,
     summary = exact_summary(files, ups)
     f = files.join(trust.select("sha256", F.col("trusted").alias("known_trusted")), "sha256", "left").join(
         summary, "sha256", "left")
-    fd = with_digests(f.select("scan_file_id", "sha256"), files).select("scan_file_id", "digest")
-    f = f.join(fd, "scan_file_id", "left")
     stage = (F.when(F.coalesce("known_trusted", F.lit(False)), "known")
              .when(F.coalesce("trusted_hit", F.lit(False)), "exact")
              .when(F.col("n_hits").isNotNull(), "exactuntrusted")
-             .when((F.col("size") < dg.MIN_SIZE) | F.col("digest").isNull(), "undetermined"))
+             .when(F.col("size") < dg.MIN_SIZE, "undetermined"))
     f = materialize(f.withColumn("stage", stage).drop("content"))
+    # only contents that are still undecided are digested
+    left = files.join(f.where(F.col("stage").isNull()).select("sha256"), "sha256", "left_semi")
+    f = materialize(f.join(dg.content_digests(dg.distinct_contents(left)), "sha256", "left").withColumn(
+        "stage", F.coalesce("stage", F.when(F.col("digest").isNull(), "undetermined"))))
     needing = f.where(F.col("stage").isNull()).select(
         "scan_file_id", "filename", "sha256", dg.digest_struct(F.col("digest")).alias("d"))
     names = needing.select("filename")
@@ -297,6 +308,40 @@ def declared_packages(files: DataFrame, declared: DataFrame, known_files: DataFr
         F.array().cast("array<string>").alias("paths")))
 
 
+def base_revisions(scan_files: DataFrame, file_versions: DataFrame, repos: DataFrame) -> DataFrame:
+    """Per drop and trusted repository: the revision whose tree shares most files with the drop.
+
+    A version of a path stands in the repository's tree until the next version
+    of that path, so it adds its matching drop files at its own revision and
+    takes them away at the next one; the largest running total names the
+    revision (the earliest of several).  Only paths that a drop holds are
+    hashed, and no tree is ever written out.
+    """
+    there = ~F.col("is_symlink") & (F.octet_length("content") > 0) & F.col("path").contains("/")
+    files = scan_files.where(there).select("scan_id", F.expr("substring(path, instr(path, '/') + 1)").alias("filepath"),
+                                           sha256_hex(F.col("content")).alias("sha256"))
+    files = materialize(files.groupBy("scan_id", "filepath", "sha256").agg(F.count("*").alias("n")))
+
+    held = file_versions.join(repos.where("trusted").select("repo_url"), "repo_url", "left_semi")
+    order = held.groupBy("repo_url", "revision").agg(F.min("commit_seq").alias("seq"))
+    content = F.when(F.col("file_mode") != "120000", sha256_hex(F.col("content")))
+    trees = held.join(files.select("filepath").distinct(), "filepath", "left_semi").select(
+        "repo_url", "revision", "filepath", "file_id", content.alias("sha256")).groupBy("repo_url", "revision", "filepath").agg(
+        F.max(F.struct("file_id", "sha256"))["sha256"].alias("sha256")).join(order, ["repo_url", "revision"]).withColumn(
+        "at", F.struct("seq", "revision"))
+    next_one = F.lead("at").over(Window.partitionBy("repo_url", "filepath").orderBy("at"))
+    hits = materialize(trees.withColumn("until", next_one).join(files, ["filepath", "sha256"]).select(
+        "scan_id", "repo_url", "at", "until", "n"))
+    changes = hits.select("scan_id", "repo_url", "at", "n").unionAll(
+        hits.where(F.col("until").isNotNull()).select("scan_id", "repo_url", "until", -F.col("n")))
+    total = F.sum("n").over(Window.partitionBy("scan_id", "repo_url").orderBy("at"))
+    best = changes.groupBy("scan_id", "repo_url", "at").agg(F.sum("n").alias("n")).select(
+        "scan_id", "repo_url", F.struct((-total).alias("less"), F.col("at")).alias("b")).groupBy("scan_id", "repo_url").agg(
+        F.min("b").alias("b"))
+    return best.join(files.groupBy("scan_id").agg(F.sum("n").alias("n_files")), "scan_id").select(
+        "scan_id", "repo_url", F.col("b.at.revision").alias("base_revision"), (-F.col("b.less")).alias("n_matched"), "n_files")
+
+
 def _lines(df: DataFrame, id_col: str) -> DataFrame:
     """Lines of binary content, byte-exact; a trailing newline ends the last line."""
     text = F.decode(F.col("content"), "ISO-8859-1")

@@ -209,6 +209,36 @@ def write_store(spark: SparkSession, folder: str, store: str) -> None:
                 ["repo_url", "revision", "path"])
 
 
+def update_store(file_versions: DataFrame, numstat_lines: DataFrame, registry: DataFrame, store: str) -> DataFrame:
+    """Bring a compacted history up to date and return its changes.
+
+    ``<store>/versions`` keeps a narrow row of every file version that ever
+    landed, so only new ones are read and hashed, and rows that compaction took
+    out can return when they should.  ``<store>/history`` holds the compacted
+    rows, one ``generation`` for each update that changed any; the greatest is
+    the current one.  An update that is cut short is completed by the next.
+    The result has a row for each history row ``added`` or ``removed``.
+    """
+    spark = file_versions.sparkSession
+    landed = read_if_there(spark, f"{store}/versions")
+    fresh = file_versions if landed is None else file_versions.join(landed.select("file_id"), "file_id", "left_anti")
+    ingest.versions(fresh).write.mode("append").parquet(f"{store}/versions")
+
+    repos = repo_dim(registry, strict=True)
+    kept = materialize(ingest.first_seen(ingest.kept_rows(spark.read.parquet(f"{store}/versions"), numstat_lines, repos)))
+    columns = [*ingest.KEY, "project", "sha256", "revision_type"]
+    now = materialize(ingest.compact_history(
+        ingest.fingerprint_columns(kept.withColumn("digest", F.lit(None).cast("string"))), repos).select(*columns))
+    held = read_if_there(spark, f"{store}/history")
+    last = held.agg(F.max("generation")).first()[0] if held is not None else 0
+    before = held.where(F.col("generation") == last).select(*columns) if held is not None else now.limit(0)
+    changes = materialize(now.join(before, columns, "left_anti").withColumn("change", F.lit("added")).unionAll(
+        before.join(now, columns, "left_anti").withColumn("change", F.lit("removed"))))
+    if not changes.isEmpty():
+        now.withColumn("generation", F.lit(last + 1)).write.mode("append").partitionBy("generation").parquet(f"{store}/history")
+    return changes.select(*ingest.KEY, "change", "sha256", "revision_type")
+
+
 def compact_store(spark: SparkSession, store: str, registry: DataFrame) -> DataFrame:
     """Compact the stored fingerprints, rewriting only the project partitions that changed.
 

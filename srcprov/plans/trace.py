@@ -28,26 +28,39 @@ class TraceJob:
     def events(self) -> DataFrame:
         return self._get("events", lambda: materialize(ops.parse_trace(self.lines)))
 
+    @property
+    def calls(self) -> DataFrame:
+        return self._get("calls", lambda: materialize(ops.completed_calls(self.events)))
+
+    @property
+    def moves(self) -> DataFrame:
+        return self._get("moves", lambda: materialize(ops.renames(self.calls, self.cwd)))
+
     @property
     def tree(self) -> DataFrame:
         return self._get("tree", lambda: ops.process_tree(self.events))
 
     @property
     def cwd(self) -> DataFrame:
-        return self._get("cwd", lambda: materialize(ops.carry_cwd(self.events, self.runs)))
+        return self._get("cwd", lambda: materialize(ops.carry_cwd(self.events, self.runs, self.calls)))
 
     @property
     def kinds(self) -> DataFrame:
-        return self._get("kinds", lambda: materialize(ops.open_kinds(self.events, self.runs)))
+        return self._get("kinds", lambda: materialize(ops.open_kinds(self.calls, self.runs)))
 
     @property
     def created(self) -> DataFrame:
-        return self._get("created", lambda: ops.ignored_paths(self.events, self.runs, self.cwd, self.kinds))
+        return self._get("created", lambda: ops.ignored_paths(self.events, self.runs, self.cwd, self.kinds, self.moves))
 
     @property
     def inputs(self) -> DataFrame:
         return self._get("inputs", lambda: ops.build_inputs(
-            self.kinds, ops.dir_marks(self.events, self.cwd, self.kinds), self.created, self.runs))
+            self.kinds, ops.dir_marks(self.calls, self.cwd, self.kinds), self.created, self.runs))
+
+    @property
+    def sources(self) -> DataFrame:
+        return self._get("sources", lambda: ops.output_sources(
+            self.kinds, ops.line_lives(self.lines), self.moves, self.inputs, self.created))
 
 
 def read_trace(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +119,7 @@ def ignored_paths(spark: SparkSession, folder: str) -> DataFrame:
 def failed_opens(spark: SparkSession, folder: str) -> DataFrame:
     """Paths looked for and never found."""
     job = TraceJob(spark, folder)
-    return ops.failed_opens(job.events, job.lines)
+    return ops.failed_opens(job.events, job.lines, job.calls)
 
 
 def trace_build_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +127,11 @@ def trace_build_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return TraceJob(spark, folder).inputs
 
 
+def output_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The source files that each created file was made from."""
+    return TraceJob(spark, folder).sources
+
+
 def trace_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One monitoring row per build trace."""
     job = TraceJob(spark, folder)
@@ -135,14 +153,11 @@ def write_manifest(manifest: DataFrame, out: str) -> None:
     manifest.write.mode("overwrite").parquet(out)
 
 
-def source_tree_from_history(file_versions: DataFrame, runs: DataFrame) -> DataFrame:
-    """A trace's source tree listing taken from its project's stored file paths."""
-    return runs.select("trace_id", "project").join(
-        file_versions.select("project", "filepath").distinct(), "project").select("trace_id", "filepath")
-
-
-def build_manifest(inputs: DataFrame, tree: DataFrame) -> DataFrame:
-    """Manifest of build inputs that exist as files in the tree listing."""
-    return ops.build_manifest(inputs, tree)
+def source_tree_from_history(file_versions: DataFrame) -> DataFrame:
+    """Each project's source tree listing taken from its stored file paths."""
+    return file_versions.select("project", "filepath").distinct()
 
 
+def build_manifest(inputs: DataFrame, runs: DataFrame, tree: DataFrame) -> DataFrame:
+    """Manifest of build inputs that exist as files in the listing of their trace's project."""
+    return ops.build_manifest(inputs.join(runs.select("trace_id", "project"), "trace_id"), tree)

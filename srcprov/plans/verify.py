@@ -186,6 +186,12 @@ def verify_declared_packages(spark: SparkSession, folder: str) -> DataFrame:
     return ops.declared_packages(job.files, job.t.drop_packages, job.t.known_files)
 
 
+def drop_base_revision(spark: SparkSession, folder: str) -> DataFrame:
+    """The upstream revision each source drop most likely started from."""
+    t = Tables(spark, folder)
+    return ops.base_revisions(t.scan_files, t.file_versions, repo_dim(t.repo_registry))
+
+
 def _pairs_with_contents(job: VerifyJob):
     pairs = job.verdicts.where(F.col("verdict") == "notexact").select(
         "scan_file_id", "match_repo", "match_revision", "match_path")

@@ -93,3 +93,12 @@ def test_band_edges(spark):
     df = spark.createDataFrame([(d,) for d in (0, 60, 61, 150, 151, None)], "d int")
     got = [r.b for r in df.select(dg.distance_band(F.col("d")).alias("b")).collect()]
     assert got == ["0-60", "0-60", "61-150", "61-150", "over-150", None]
+
+
+def test_long_contents_in_pieces_give_the_same_digest(monkeypatch):
+    rng = random.Random(5)
+    docs = [_text(rng, n) for n in (300, 5000, 1037, 1000, 256, 1001)]
+    whole = tlsh.digest_batch(docs)
+    monkeypatch.setattr(tlsh, "CHUNK_BYTES", 1000)
+    monkeypatch.setattr(tlsh, "GRID_BYTES", 700)
+    assert tlsh.digest_batch(docs) == whole

@@ -83,7 +83,8 @@ def test_lag_does_not_depend_on_the_session_zone(spark):
 def test_later_find_counts_in_a_trace_without_a_run(spark):
     lines = spark.createDataFrame([(1, 1, 'open("a.h", O_RDONLY) = -1 ENOENT (No such file or directory)'),
                                    (1, 2, 'open("/i/a.h", O_RDONLY) = 3</i/a.h>')], SCHEMAS["trace_lines"])
-    assert trace.failed_opens(trace.parse_trace(lines), lines).first().found_later
+    events = trace.parse_trace(lines)
+    assert trace.failed_opens(events, lines, trace.completed_calls(events)).first().found_later
 
 
 def test_drift_by_package_ranks_means(spark, tiny):

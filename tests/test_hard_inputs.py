@@ -24,7 +24,7 @@ def test_process_tree_ends_when_reused_ids_form_a_cycle(spark):
     found = {(r.child, r.parent, r.depth) for r in trace.process_tree(events).collect()}
     assert found == {(200, 100, 2), (100, 200, 1)}
     runs = spark.createDataFrame([(1, "/src")], "trace_id bigint, base_path string")
-    assert {r.cwd for r in trace.carry_cwd(events, runs).collect()} == {"/src"}
+    assert {r.cwd for r in trace.carry_cwd(events, runs, trace.completed_calls(events)).collect()} == {"/src"}
 
 
 def test_blank_names_and_line_ends(spark):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from srcprov.operators import trace as ops
 from srcprov.plans import trace
 
 # Made up for the test: a build under /b whose top process clones child 101 (an
@@ -84,3 +85,24 @@ def test_normalized_paths_match_resolved(spark, folder):
     assert rows[18] == ("/b/src/a.c", True)
     assert rows[6] == ("/b/src/b.h", True)
     assert all(ok for _, ok in rows.values())
+
+
+def test_outputs_name_the_sources_they_were_made_from(spark, folder):
+    got = sorted((r.output, r.source) for r in trace.output_sources(spark, folder).collect())
+    top = [(o, s) for o in ("/b/gen.c", "/b/late.c") for s in ("/b/late.c", "/b/src/a.c")]
+    child = [(o, s) for o in ("/b/src/final.o", "/b/src/out.o") for s in ("/b/lib/c.h", "/b/src/b.h")]
+    assert got == top + child
+
+
+def test_sources_pass_through_intermediate_files_of_other_processes(spark):
+    # made up: 1 turns a.c into a.o, a reused id 1 and then 2 pass it on; 3 reads nothing of it
+    kinds = [(1, 1, "OPEN", "/a.c"), (2, 1, "CREATE", "/a.o"), (4, 1, "OPEN", "/a.o"), (5, 1, "CREATE", "/lib.a"),
+             (6, 2, "OPEN", "/lib.a"), (7, 2, "CREATE", "/prog"), (8, 3, "OPEN", "/z.c"), (9, 3, "CREATE", "/z.o")]
+    frame = spark.createDataFrame([(1, *k) for k in kinds], "trace_id long, line_no long, pid_key long, kind string, path string")
+    lives = spark.createDataFrame([(1, n, int(n in (4, 5))) for n in range(1, 10)], "trace_id long, line_no long, life long")
+    moves = spark.createDataFrame([(1, 10, "/prog", "/bin")], "trace_id long, r long, src string, path string")
+    paths = frame.select("trace_id", "path")
+    made = paths.where("path like '%o' or path like '%prog' or path like '%lib.a'").unionAll(moves.select("trace_id", "path"))
+    got = ops.output_sources(frame, lives, moves, paths.where("path like '%.c'"), made).collect()
+    assert sorted((r.output, r.source) for r in got) == [
+        ("/a.o", "/a.c"), ("/bin", "/a.c"), ("/lib.a", "/a.c"), ("/prog", "/a.c"), ("/z.o", "/z.c")]
