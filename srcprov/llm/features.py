@@ -7,9 +7,12 @@ import numpy as np
 MIX = np.uint32(0x9E3779B1)
 
 
-def gram_buckets(text: str, sizes: tuple[int, ...], bits: int) -> np.ndarray:
-    """The bucket of every n-gram of UTF-8 bytes, sizes one after the other; repeats stay."""
-    data = np.frombuffer(text.encode(), np.uint8).astype(np.uint32) + np.uint32(1)
+def gram_buckets(text: str, sizes: tuple[int, ...], bits: int, code: str = "utf-8") -> np.ndarray:
+    """The bucket of every n-gram, sizes one after the other; repeats stay.
+
+    N-grams are of UTF-8 bytes, or of characters where ``code`` is "utf-32-le".
+    """
+    data = np.frombuffer(text.encode(code), np.uint8 if code == "utf-8" else np.uint32).astype(np.uint32) + np.uint32(1)
     out = []
     for n in sizes:
         if len(data) < n:

@@ -3,11 +3,14 @@
 Each n-gram's presence is scaled by its naive Bayes log-count ratio (how much
 more often toxic texts hold it than others), and logistic regression weighs the
 scaled features.  The ratio alone is robust, the regression corrects for
-n-grams that occur together (Wang and Manning, 2012).
+n-grams that occur together (Wang and Manning, 2012).  Both classes weigh the
+same, so that signs known from few toxic texts, as in rarer languages, count.
 """
 
 from __future__ import annotations
 
+from math import exp
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +18,20 @@ from pyspark.sql import functions as F
 from srcprov.llm.features import gram_buckets, sigmoid
 from srcprov.llm.rows import documents, id_and_text, map_text
 
-SIZES, BITS = (4, 5), 20
+SIZES, BITS = (4, 5, 6), 22
 #: Labelled texts of each class that the classifier learns from, taken in the order of a hash of their id.
 SAMPLE = 2_000
-#: Of those, how many must hold an n-gram before it counts, and the least log-count ratio that says anything.
-SUPPORT, TELLING = 8, 3.0
-STEPS, RIDGE = 200, 1e-3
+#: Of those, how many must hold an n-gram before it counts: fewer say nothing about other texts.
+SUPPORT = 3
+#: Passes over the sample at most, the relative change that ends them, and the most a text may pull.
+PASSES, CLOSE, PULL = 30, 1e-2, 10.0
 
 
-def presence(text: str) -> np.ndarray:
-    """Distinct n-gram buckets of a text, whatever its letters' case."""
-    marks = np.zeros(1 << BITS, bool)
-    marks[gram_buckets(text.lower(), SIZES, BITS)] = True
-    return np.flatnonzero(marks)
+def presence(text: str, known: np.ndarray | None = None) -> np.ndarray:
+    """Distinct n-gram buckets of a text, whatever its letters' case; only those marked in ``known``, if given."""
+    found = gram_buckets(text.lower(), SIZES, BITS, "utf-32-le")
+    found = np.sort(found if known is None else found[known[found] != 0])
+    return found[np.append(True, found[1:] != found[:-1])] if len(found) else found
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> list[tuple[str, int]]:
@@ -39,40 +43,64 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> l
 
 
 def train(sample: list[tuple[str, int]]) -> tuple[np.ndarray, float]:
-    """A weight for every bucket, and the intercept.
+    """For every bucket its weight and the square of its ratio, and the intercept.
 
     Without examples of both classes the weights are zero and the intercept
     says how common the only class is.
     """
-    weights = np.zeros(1 << BITS, np.float32)
+    table = np.zeros((2, 1 << BITS), np.float32)
     y = np.array([t for _, t in sample], np.float64)
     if len(set(y)) < 2:
-        return weights, 10.0 * float(np.sign(y.mean() - 0.5)) if len(y) else -10.0
+        return table, 10.0 * float(np.sign(y.mean() - 0.5)) if len(y) else -10.0
     held = [presence(t) for t, _ in sample]
-    counts = [np.bincount(np.concatenate([h for h, t in zip(held, y) if t == c]), minlength=1 << BITS) for c in (0, 1)]
-    size = [(y == c).sum() for c in (0, 1)]
-    ratio = np.log((counts[1] + 1) / (size[1] + 2)) - np.log((counts[0] + 1) / (size[0] + 2))
-    ratio[(counts[0] + counts[1] < SUPPORT) | (np.abs(ratio) < TELLING)] = 0
-    used = np.flatnonzero(ratio)
-    if not len(used):
-        return weights, float(np.log(size[1] / size[0]))
-    place = np.full(1 << BITS, -1)
-    place[used] = np.arange(len(used))
-    held = [p[p >= 0] for p in (place[h] for h in held)]
-    doc = np.repeat(np.arange(len(held)), [len(h) for h in held])
-    gram = np.concatenate(held)
-    scale = ratio[used]
-    w, b = np.full(len(used), 0.1), 0.0
-    speed_w, speed_b = np.zeros(len(used)), 0.0
-    norm = np.bincount(doc, scale[gram] ** 2, len(held)).max() + 1
-    for _ in range(STEPS):  # gradient descent with momentum, its step bounded by the longest row
-        error = sigmoid(np.bincount(doc, (w * scale)[gram], len(held)) + b) - y
-        grad = np.bincount(gram, error[doc], len(used)) * scale / len(y) + RIDGE * w
-        speed_w = 0.9 * speed_w - 4 / norm * grad
-        speed_b = 0.9 * speed_b - 0.5 * error.mean()
-        w, b = w + speed_w, b + speed_b
-    weights[used] = w * scale
-    return weights, float(b)
+    counts = np.zeros((2, 1 << BITS), np.float32)
+    for h, t in zip(held, y.astype(int)):
+        counts[t, h] += 1
+    size = [int((y == c).sum()) for c in (0, 1)]
+    known = counts.sum(0) >= SUPPORT
+    held = [h[known[h]] for h in held]
+
+    def ratio(clean: int, toxic: int) -> np.ndarray:
+        """Log-count ratios without so many texts of each class, which hold the n-gram."""
+        part = [np.log((np.maximum(counts[c] - less, 0) + 1) / (size[c] - less + 2)) for c, less in ((0, clean), (1, toxic))]
+        return (part[1] - part[0]).astype(np.float32)
+
+    # a text's own label must not show in its features
+    own = [ratio(1, 0), ratio(0, 1)]
+    weights, intercept, pull = table[0], 0.0, np.zeros(len(y))
+    most = [PULL * len(y) / (2 * n) for n in size]
+    order = np.random.default_rng(0)
+    for _ in range(PASSES):  # coordinate ascent of the dual: one text after the other gets its best pull
+        moved = 0.0
+        for i in order.permutation(len(y)):
+            c = int(y[i])
+            row, sign = own[c][held[i]], 2 * c - 1
+            row /= float(row @ row) ** 0.5 or 1.0
+            margin = sign * (float(weights[held[i]] @ row) + intercept)
+            step = best_pull(margin, pull[i], float(row @ row) + 1, most[c]) - pull[i]
+            pull[i] += step
+            weights[held[i]] += sign * step * row
+            intercept += sign * step
+            moved = max(moved, abs(step) / most[c])
+        if moved < CLOSE:
+            break
+    scale = ratio(0, 0) * known
+    return np.stack([weights * scale, scale ** 2]), intercept
+
+
+def best_pull(margin: float, now: float, square: float, most: float) -> float:
+    """The pull at which a text's logistic loss is as steep as the pull itself, by bisection.
+
+    ``margin`` is the text's margin at the pull ``now``; it grows by ``square`` a unit.
+    """
+    low, high = 0.0, most
+    for _ in range(30):
+        middle = (low + high) / 2
+        if middle * (1 + exp(max(-30.0, min(30.0, margin + (middle - now) * square)))) < most:
+            low = middle
+        else:
+            high = middle
+    return (low + high) / 2
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
@@ -92,22 +120,23 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
     table gives an empty result.  Rows are scored where they are read, without
     a shuffle.
     """
-    weights, intercept = model
-    used = np.flatnonzero(weights)
-    values = weights[used]
+    learnt, intercept = model
+    used = np.flatnonzero(learnt[1])
+    values = learnt[:, used]
 
     def make(texts: list[str]) -> dict:
-        table = np.zeros(1 << BITS, np.float32)
-        table[used] = values
+        table = np.zeros((2, 1 << BITS), np.float32)
+        table[:, used] = values
         return {"score": [float(sigmoid(intercept + score(table, t))) for t in texts]}
 
     return map_text(docs, make, "score double")
 
 
 def score(table: np.ndarray, text: str) -> float:
-    """Sum of the weights of a text's distinct buckets."""
-    found = gram_buckets(text.lower(), SIZES, BITS)
-    return float(table[np.unique(found[table[found] != 0])].sum(dtype=np.float64))
+    """Sum of the weights of a text's distinct buckets, over the length of its row of ratios."""
+    found = presence(text, table[1])
+    weight, square = (float(row[found].sum(dtype=np.float64)) for row in table)
+    return weight / (square ** 0.5 or 1.0)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -82,6 +82,26 @@ def test_toxicity_on_held_out_labels(spark, sf001, labelled):
     assert seen.where("toxic = predicted").count() >= 0.9 * seen.count()
 
 
+def test_toxic_texts_are_found_in_each_language():
+    """Texts made up of random syllables; toxic ones open some words with a sign of their language, rare in one of them."""
+    rng = random.Random(7)
+    signs = {"rémi": ("ré", "xo", "pa", "lu"), "größ": ("ge", "ßa", "un", "ke"), "scum": ("th", "er", "on", "in")}
+
+    def text(sign, parts, toxic):
+        words = ["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(80)]
+        return " ".join(sign + w if toxic and k % 20 == 0 else w for k, w in enumerate(words))
+
+    def texts(sizes):
+        return [(sign, text(sign, parts, toxic), toxic) for (sign, parts), n in zip(signs.items(), sizes)
+                for toxic in (0, 1) for _ in range(n * (1 if toxic else 6))]
+
+    table, intercept = toxicity.train([(t, toxic) for _, t, toxic in texts((6, 7, 60))])
+    for sign in signs:
+        seen = [(toxic, intercept + toxicity.score(table, t) > 0) for s, t, toxic in texts((20, 20, 20)) if s == sign]
+        assert sum(found for toxic, found in seen if toxic) >= 15, sign
+        assert sum(found for toxic, found in seen if not toxic) <= 6, sign
+
+
 def test_quality_on_held_out_labels(spark, sf001, labelled):
     seen = quality.corpus_quality(spark, sf001).join(labelled[1], "doc_id").where("held_out and quality is not null")
     assert seen.where((F.col("quality") == 1) == F.col("kept")).count() >= 0.9 * seen.count()
