@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from srcprov.llm import bpe, exact_copies, mixing, shingle_join, toxicity
-from srcprov.llm.rows import documents, keep_rows, stored, whole_rows
+from srcprov.llm.rows import documents, keep_rows, stored, text_sha256, whole_rows
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,16 +31,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, the one with the largest id; a null text counts as empty."""
     found = exact_copies.exact_copies(docs)
-    # a repeated id may stand for several texts; it stays if any of them does
-    return keep_rows(docs, found.groupBy("doc_id").agg(
+    # of rows with one id and text at most one is marked; the others stand for the same document
+    return keep_rows(docs, found.groupBy("doc_id", "text_sha256").agg(
         F.max("kept").alias("kept"), F.count("*").alias("times")).where("kept").drop("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, the one with the least id; texts without words stay."""
-    found = shingle_join.near_copies(docs)
-    return keep_rows(docs, found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(
-        F.count("*").alias("times")))
+    # an id may be missing or stand for several texts, so the text's hash belongs to it
+    found = shingle_join.near_copies(docs.select(
+        F.struct("doc_id", text_sha256(F.col("text")).alias("text_sha256")).alias("doc_id"), "text"))
+    return keep_rows(docs, found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
+        "doc_id.doc_id", "doc_id.text_sha256").agg(F.count("*").alias("times")))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

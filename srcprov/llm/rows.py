@@ -7,7 +7,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,20 +69,31 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc_id"), "text")
 
 
+def text_sha256(text: Column) -> Column:
+    """SHA-256 of a text; a null text counts as empty."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``, with all their columns.
+    """The rows of ``docs`` whose ``doc_id`` and text are in ``kept``, with all their columns.
 
-    ``kept`` has ``doc_id`` and ``times``, how many rows of ``docs`` have that id
-    and should become one.  Such repeats are rare, so they are only looked for
-    if there are any.
+    ``kept`` has ``doc_id``, ``text_sha256`` and ``times``, how many rows of ``docs``
+    have that id and text and should become one.  Rows that share only the id stay apart.  Such repeats are rare, so they
+    are only looked for if there are any.
     """
     kept = stored(kept)
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"])
+    sha = text_sha256(docs["text"])
+
+    def those(some: DataFrame) -> DataFrame:
+        return docs.join(some, docs["doc_id"].eqNullSafe(some["doc_id"]) & (sha == some["text_sha256"]), "left_semi")
+
     if kept.where("times > 1").isEmpty():
-        return docs.join(kept, same, "left_semi")
-    once, more = kept.where("times = 1"), kept.where("times > 1")
-    return docs.join(once, docs["doc_id"].eqNullSafe(once["doc_id"]), "left_semi").unionAll(
-        docs.join(more, docs["doc_id"].eqNullSafe(more["doc_id"]), "left_semi").dropDuplicates(["doc_id"]))
+        return those(kept)
+    repeated = those(kept.where("times > 1"))
+    # a null text and an empty one are the same text
+    one = repeated.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", sha.alias("sha")).groupBy(
+        "doc_id", "sha").agg(F.first("row").alias("row")).select("row.*")
+    return those(kept.where("times = 1")).unionAll(one)
 
 
 def stored(df: DataFrame) -> DataFrame:

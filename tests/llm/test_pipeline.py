@@ -20,3 +20,15 @@ def test_odd_and_empty_tables_pass_every_stage(spark, odd_docs, no_docs, odd):
     for docs in (odd_docs, no_docs):
         for _, stage in corpus_pipeline.STAGES:
             docs = stored(stage(spark, docs, odd))
+
+
+def test_texts_survive_missing_and_repeated_ids(spark, odd_docs, odd):
+    """Each distinct text stays once, whatever its id; the rows are made up."""
+    more = [(None, "three small boats left the harbour at dawn"), (None, "nobody had watered the garden since june"),
+            (8, "the committee will meet again on monday"), (8, "fresh bread is sold behind the station"),
+            (8, "fresh bread is sold behind the station"), (9, None), (9, "")]
+    docs = odd_docs.unionByName(spark.createDataFrame(more, "doc_id bigint, text string"), allowMissingColumns=True)
+    want = sorted(r[0] for r in docs.selectExpr("coalesce(text, '') t").distinct().collect())
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        docs = stored(stage(spark, docs, odd))
+        assert sorted(r.text or "" for r in docs.collect()) == want
