@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from srcprov.llm.license_rules import ANCHORS, keyword, rules
+from srcprov.llm.license_rules import ANCHORS, Rule, keyword, rules
 from srcprov.llm.rows import documents, id_and_text
 
 #: Characters between words: ASCII ones other than digits and letters.
@@ -61,16 +61,28 @@ def windows(words: Column) -> Column:
 
 
 def detections(window: Column) -> Column:
-    """What the rules find across the anchor word of one window."""
-    known = rules()
+    """What the rules find across the anchor word of one window.
+
+    A rule may match several times in a window; each match is placed by the
+    text before it, and those that miss the anchor belong to another window.
+    """
     text = window["text"]
-    found = F.array(*[
-        F.when(F.contains(text, F.lit(keyword(r.pattern))), F.regexp_extract(text, f" (?:{r.pattern})(?= )", 0))
-        .otherwise("") for r in known])
-    table = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.priority).alias("priority")) for r in known])
-    hits = F.filter(F.zip_with(found, table, lambda f, r: F.struct(
-        F.instr(text, f).alias("start"), F.length(f).alias("size"), r["priority"].alias("priority"),
-        r["label"].alias("label"))), lambda d: d["size"] > 0)
+
+    def matches(rule: Rule) -> Column:
+        pattern = f" (?:{rule.pattern})(?= )"
+        return F.when(F.contains(text, F.lit(keyword(rule.pattern))) & text.rlike(pattern), F.struct(
+            F.lit(rule.label).alias("label"), F.lit(rule.priority).alias("priority"),
+            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("pieces")))
+
+    def placed(m: Column) -> Column:
+        def start(i: Column) -> Column:
+            before = F.concat(F.slice(m["pieces"], F.lit(1), i + 1), F.slice(m["found"], F.lit(1), i))
+            return F.length(F.array_join(before, "")) + 1
+
+        return F.transform(m["found"], lambda f, i: F.struct(
+            start(i).alias("start"), F.length(f).alias("size"), m["priority"].alias("priority"), m["label"].alias("label")))
+
+    hits = F.flatten(F.transform(F.filter(F.array(*map(matches, rules())), lambda m: m.isNotNull()), placed))
     return F.filter(hits, lambda d: (d["start"] <= window["at"]) & (d["start"] + d["size"] > window["at"] + 1))
 
 

@@ -72,6 +72,13 @@ def test_licences(spark, odd_docs, no_docs):
     assert licenses.scan_licenses(odd_docs).count() == odd_docs.count() and licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_licences_named_twice_in_a_window(spark):
+    texts = {"GNU Lesser General Public License or the GNU General Public License": ["gpl", "lgpl"],
+             "cc by sa for pictures, cc by for words": ["cc-by", "cc-by-sa"], "the MIT license, then the MIT license": ["mit"]}
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [r.labels for r in sorted(found)] == list(texts.values())
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, sf001):
     return documents(spark, sf001), spark.read.parquet(f"{sf001}/labels.parquet")
