@@ -12,8 +12,8 @@ import re
 from typing import NamedTuple
 
 #: Words of which every notice that a rule finds has at least one.
-ANCHORS = ("license", "licence", "licensed", "licences", "licenses", "gpl", "lgpl", "agpl", "gplv2", "gplv3", "lgplv2",
-           "lgplv3", "agplv3", "cc", "cc0", "commons", "copyright", "copyleft", "unlicense", "wtfpl", "domain", "spdx",
+ANCHORS = ("license", "licence", "licensed", "licences", "licenses", "gpl", "lgpl", "agpl", "gplv1", "gplv2", "gplv3",
+           "lgplv2", "lgplv3", "agplv1", "agplv3", "cc", "cc0", "commons", "copyright", "copyleft", "unlicense", "wtfpl", "domain", "spdx",
            "warranty", "rights", "permission", "redistribution")
 
 

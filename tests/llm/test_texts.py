@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from srcprov.llm import bpe, licenses, mixing, personal_data, quality, toxicity
+from srcprov.llm import bpe, license_rules, licenses, mixing, personal_data, quality, toxicity
 from srcprov.llm.rows import documents
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
@@ -79,6 +79,13 @@ def test_licences_named_twice_in_a_window(spark):
     assert [r.labels for r in sorted(found)] == list(texts.values())
 
 
+def test_short_forms_of_licences_hold_an_anchor(spark):
+    short = {w for r in license_rules.rules() for w in re.findall(r"\b[al]?gplv\d", r.pattern)}
+    assert short <= set(license_rules.ANCHORS)
+    found = licenses.scan_licenses(spark.createDataFrame([(1, "released as GPLv1")], "doc_id bigint, text string")).first()
+    assert found.labels == ["gpl-1.0"]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, sf001):
     return documents(spark, sf001), spark.read.parquet(f"{sf001}/labels.parquet")
