@@ -10,6 +10,8 @@ document's rate follows from its probabilities and the totals of all steps.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +19,17 @@ from pyspark.sql import functions as F
 from srcprov.llm.quality import profile
 from srcprov.llm.rows import documents, id_and_text, map_text, stored
 
+log = logging.getLogger(__name__)
+
 #: Shares of tokens that the mixture of the ``documents`` table aims at, by language.
 TARGETS = {"en": 0.5, "fr": 0.2, "de": 0.2, "es": 0.1}
 #: Labelled texts of each domain that the classifier learns from, taken in the order of a hash of their id.
 SAMPLE = 500
 EPOCHS, RATE, RIDGE = 200, 20.0, 1e-4
-#: Steps at most, the relative error of the domain totals that ends them, and the pull of rates towards one.
-STEPS, CLOSE, PULL = 40, 1e-3, 1e-3
+#: The relative error of the domain totals that ends the descent, and the pull of rates towards one.
+CLOSE, PULL = 1e-3, 1e-3
+#: The descent also ends when this many steps together lower the error by less than a hundredth.
+PATIENCE = 10
 
 
 def fit_domains(docs: DataFrame, label: str, domains: list[str], size: int = SAMPLE) -> np.ndarray:
@@ -80,21 +86,27 @@ def fit_rates(members: DataFrame, targets: list[float], least: float = 0.0) -> l
     """Surplus of each domain at every step of the descent, from which ``rate`` follows.
 
     The mixture is as large as it must be for no domain to shrink: its tokens
-    are the largest ratio of a domain's tokens to its target share.
+    are the largest ratio of a domain's tokens to its target share.  A step
+    at most doubles a domain that has grown far.  Targets that cannot be reached
+    are logged.
     """
     share = np.array(targets, float) / sum(targets)
     sums = [F.sum(F.col("rate") * F.col("tokens") * F.col("domains")[k]) for k in range(len(share))]
     history: list[list[float]] = []
     goal = held = None
-    for _ in range(STEPS):
+    errors: list[float] = []
+    while True:
         now = np.array([x or 0.0 for x in members.withColumn("rate", rate(history, least)).agg(*sums).first()])
         if goal is None:
             held = np.maximum(now, 1e-9 * max(now.sum(), 1.0))
             goal = share * (now[share > 0] / share[share > 0]).max()
-        if np.abs(now - goal).max() <= CLOSE * goal.sum():
-            break
-        history.append([float(x) for x in np.clip((now - goal) / held, -10, 10)])
-    return history
+        errors.append(float(np.abs(now - goal).max()))
+        if errors[-1] <= CLOSE * goal.sum():
+            return history
+        if len(errors) > PATIENCE and min(errors[-PATIENCE:]) > 0.99 * min(errors[:-PATIENCE]):
+            log.warning("target shares %s not reached, the mixture has %s", share.tolist(), (now / max(now.sum(), 1.0)).tolist())
+            return history
+        history.append([float(x) for x in np.clip((now - goal) / held, -np.maximum(10, now / held), 10)])
 
 
 def copies(key: Column) -> Column:

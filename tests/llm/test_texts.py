@@ -137,3 +137,12 @@ def test_mixture_meets_its_targets(labelled, odd_docs, no_docs):
     assert found.where("rate < 0 or copies < floor(rate) or copies > ceil(rate)").count() == 0
     assert mixing.mix(odd_docs, mixing.TARGETS, "lang").count() == odd_docs.count()
     assert mixing.mix(no_docs, mixing.TARGETS, "lang").count() == 0
+
+
+def test_rare_domains_reach_their_targets(spark, caplog):
+    members = spark.createDataFrame([(9_998, [1.0, 0.0]), (2, [0.0, 1.0])], "tokens bigint, domains array<double>").coalesce(1)
+    rare, common = [r.rate * r.tokens for r in members.withColumn(
+        "rate", mixing.rate(mixing.fit_rates(members, [0.9, 0.1]), 0.0)).orderBy("tokens").collect()]
+    assert abs(rare / (rare + common) - 0.1) < 0.005 and not caplog.records
+    mixing.fit_rates(members.where("tokens > 2"), [0.9, 0.1])
+    assert "not reached" in caplog.text
