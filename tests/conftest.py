@@ -1,4 +1,3 @@
-import os
 import sys
 from pathlib import Path
 
@@ -6,9 +5,9 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from srcprov.session import build_session
+from helpers import DATA
 
-DATA = os.environ["TEST_DATA_DIR"]
+from srcprov.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
+DATA = os.environ["TEST_DATA_DIR"]
+
 TABLES = ["repo_registry", "trust_settings", "package_origins", "known_files", "file_versions", "diff_lines",
           "numstat_lines", "scan_files", "drop_packages", "snapshot_files", "tag_pairs", "trace_runs", "trace_lines"]
 

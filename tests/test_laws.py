@@ -12,7 +12,7 @@ CLASSES = ["known", "exact", "exactuntrusted", "notexact", "undetermined", "noma
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_verify_classes_partition_the_drop_and_score_adds_up(spark, name):
-    from conftest import DATA
+    from helpers import DATA
     folder = f"{DATA}/{name}"
     verdicts = verify.verify_drop(spark, folder).collect()
     scan = Tables(spark, folder).scan_files
@@ -44,7 +44,7 @@ def test_verify_classes_partition_the_drop_and_score_adds_up(spark, name):
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_pair_summary_adds_up_from_path_states(spark, name):
-    from conftest import DATA
+    from helpers import DATA
     folder = f"{DATA}/{name}"
     states = collections.defaultdict(collections.Counter)
     dsum = collections.Counter()
@@ -67,7 +67,7 @@ def test_pair_summary_adds_up_from_path_states(spark, name):
 
 
 def test_compare_fails_on_a_blank_pair(spark, tmp_path):
-    from conftest import DATA
+    from helpers import DATA
     folder = str(tmp_path)
     t = Tables(spark, f"{DATA}/sf0.001")
     for name in ("snapshot_files", "repo_registry"):
@@ -81,7 +81,7 @@ def test_compare_fails_on_a_blank_pair(spark, tmp_path):
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_verdicts_without_digest_match_sql(spark, name):
-    from conftest import DATA
+    from helpers import DATA
     from helpers import duck_rows
     folder = f"{DATA}/{name}"
     want = {r[0]: r for r in duck_rows(folder, verify.EXACT_VERDICTS_SQL)}

@@ -123,7 +123,7 @@ def fold(events, base):
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_trace_jobs_equal_line_fold(spark, name):
-    from conftest import DATA
+    from helpers import DATA
     folder = f"{DATA}/{name}"
     t = Tables(spark, folder)
     events = collections.defaultdict(list)
