@@ -15,7 +15,6 @@ import os
 import re
 import struct
 import unicodedata
-from functools import lru_cache
 
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +23,10 @@ from tokenizers import Regex
 from tokenizers.normalizers import Lowercase
 from tokenizers.pre_tokenizers import Split
 
+from srcprov.llm.memo import Memo
 from srcprov.llm.rows import documents, map_text
 
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose encoding a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
 NONE = 1 << 60
 
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
@@ -44,7 +42,7 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
-class WordEncoder(dict):
+class WordEncoder(Memo):
     """Maps a normalised word to its ids (little-endian uint32 bytes) and its decoded text."""
 
     def __init__(self, spec: str):
@@ -65,12 +63,9 @@ class WordEncoder(dict):
         self.token |= {i: t for t, i in self.special.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
-    def __missing__(self, word: str) -> tuple[bytes, str]:
-        if len(self) >= REMEMBERED:
-            self.clear()
+    def compute(self, word: str) -> tuple[bytes, str]:
         ids = self.merge(word.encode())
-        found = self[word] = struct.pack(f"<{len(ids)}I", *ids), " ".join(map(self.token.__getitem__, ids))
-        return found
+        return struct.pack(f"<{len(ids)}I", *ids), " ".join(map(self.token.__getitem__, ids))
 
     def merge(self, word: bytes) -> list[int]:
         """Merge the leftmost pair of lowest rank until no pair has a rank."""
@@ -148,11 +143,6 @@ class WordEncoder(dict):
         return b"".join(ids), " ".join(shown)
 
 
-@lru_cache(maxsize=2)
-def encoder(spec: str) -> WordEncoder:
-    return WordEncoder(spec)
-
-
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Token ids of every whole text, and the text they decode to.
 
@@ -160,13 +150,13 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     the layout that training loaders map into memory) and ``decoded``.  A null
     text counts as empty and has no tokens; repeated rows are encoded each;
     null ids stay; an empty table gives an empty result.  Rows are encoded
-    where they are read, without a shuffle.
+    where they are read, without a shuffle; the vocabulary (a few MB) is broadcast.
     """
     with open(vocabulary, encoding="utf-8") as f:
-        spec = f.read()
+        shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(f.read()))
 
     def make(texts: list[str]) -> dict:
-        found = [encoder(spec).encode(t) for t in texts]
+        found = [shared.value.encode(t) for t in texts]
         return {"n_tokens": [len(i) // 4 for i, _ in found], "ids": [i for i, _ in found], "decoded": [d for _, d in found]}
 
     return map_text(docs, make, "n_tokens bigint, ids binary, decoded string")

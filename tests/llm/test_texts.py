@@ -17,7 +17,7 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
 
 def test_encoding_equals_the_tokenizer_library(odd_docs, no_docs):
     library = Tokenizer.from_file(VOCABULARY)
-    own = bpe.encoder(open(VOCABULARY, encoding="utf-8").read())
+    own = bpe.WordEncoder(open(VOCABULARY, encoding="utf-8").read())
     rng = random.Random(3)
     letters = "abcdeéÉßΣσ '’.,!<|>0123½Ⅷ́İ \n\t\x1c\x85漢字🎉࢏Ɤ"
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 60))) for _ in range(3000)]
