@@ -31,10 +31,10 @@ LOW_BITS = 0x5555555555555555
 def distinct_contents(df: DataFrame, sha: str = "sha256", content: str = "content") -> DataFrame:
     """One (sha256, content) row per distinct SHA-256.
 
-    The content bytes cross the shuffle once; copies inside a map task are
-    dropped before it by the partial aggregate.
+    Equal hashes have equal contents, so this is a plain distinct: a hash
+    aggregate that drops copies before the shuffle and never sorts contents.
     """
-    return df.select(sha, content).dropDuplicates([sha])
+    return df.select(sha, content).distinct()
 
 
 def _digest_job():

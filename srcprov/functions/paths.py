@@ -49,6 +49,15 @@ def normalize(path: Column) -> Column:
     return F.concat(F.lit("/"), F.array_join(stack, "/"))
 
 
+def after_move(up: Column, parts: Column, then_up: Column, then_parts: Column) -> tuple[Column, Column]:
+    """Two relative moves as one: levels to climb, and the parts of the path added below that.
+
+    The second move first climbs over what the first one added.
+    """
+    kept = F.size(parts) - then_up
+    return up + F.greatest(-kept, F.lit(0)), F.concat(F.slice(parts, 1, F.greatest(kept, F.lit(0))), then_parts)
+
+
 def join_cwd(cwd: Column, arg: Column) -> Column:
     """Absolute form of a path argument: relative ones are joined to ``cwd``."""
     return F.when(arg.startswith("/"), arg).otherwise(F.concat(cwd, F.lit("/"), arg))

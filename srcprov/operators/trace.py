@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from srcprov.functions import paths
 from srcprov.functions.iterate import CHANGED, fixpoint
+from srcprov.functions.moves import place_from, running_moves
 from srcprov.functions.ordered import last_before, neighbours, running_sums
 from srcprov.session import materialize
 
@@ -30,6 +31,8 @@ CALL = r"^([A-Za-z0-9_]+)\("
 RESULT = r"\)\s*=\s*(-?[0-9]+)(?:<(.*)>)?(?:\s.*)?$"
 FLAGS = QUOTED + r",\s*([A-Z0-9_|]+)"
 EXIT = r"^\+\+\+ (exited with -?[0-9]+|killed by .*) \+\+\+"
+#: The place of a process that has not moved.
+STAYS = "named_struct('rooted', false, 'up', 0, 'parts', cast(array() as array<string>))"
 ERROR = r"\)\s*=\s*-1\s+([A-Z][A-Z0-9_]*)"
 
 
@@ -171,23 +174,22 @@ def without_cycles(edges: DataFrame, events: DataFrame) -> DataFrame:
 def _jump(links: DataFrame) -> DataFrame:
     """Pointer jumping up the process tree until every row points at a root.
 
-    ``links`` = (trace_id, child, anc, dist, base, rel): the child's start
-    directory is ``base`` + ``rel`` when base is set, else the start of
-    ``anc`` + ``rel``.  Each round replaces ``anc`` by its own link, so a
-    tree of depth D needs about log2(D) rounds.
+    ``links`` = (trace_id, child, anc, dist, place): the child starts in ``place``, which counts from
+    the start of ``anc`` unless it is rooted.  Each round replaces ``anc`` by its
+    own link, so a tree of depth D needs about log2(D) rounds.
     """
     def step(cur: DataFrame) -> DataFrame:
-        up = cur.select("trace_id", F.col("child").alias("anc"), F.col("anc").alias("a_anc"),
-                        F.col("dist").alias("a_dist"), F.col("base").alias("a_base"), F.col("rel").alias("a_rel"))
-        j = cur.join(up, ["trace_id", "anc"], "left")
+        above = cur.select("trace_id", F.col("child").alias("anc"), F.col("anc").alias("a_anc"),
+                           F.col("dist").alias("a_dist"), F.col("place").alias("a"))
+        j = cur.join(above, ["trace_id", "anc"], "left")
         hop = F.col("a_anc").isNotNull()
-        own = F.col("base").isNotNull()
+        up, parts = paths.after_move(F.col("a.up"), F.col("a.parts"), F.col("place.up"), F.col("place.parts"))
         return j.select(
             "trace_id", "child",
             F.when(hop, F.col("a_anc")).otherwise(F.col("anc")).alias("anc"),
             F.when(hop, F.col("dist") + F.col("a_dist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(own | ~hop, F.col("base")).otherwise(F.col("a_base")).alias("base"),
-            F.when(own | ~hop, F.col("rel")).otherwise(F.concat_ws("/", F.col("a_rel"), F.col("rel"))).alias("rel"),
+            F.when(F.col("place.rooted") | ~hop, F.col("place")).otherwise(F.struct(
+                F.col("a.rooted").alias("rooted"), up.cast("int").alias("up"), parts.alias("parts"))).alias("place"),
             hop.alias(CHANGED),
         )
 
@@ -202,38 +204,17 @@ def process_tree(events: DataFrame) -> DataFrame:
     """
     edges = fork_edges(events)
     links = without_cycles(edges, events).select("trace_id", "child", "anc", F.lit(1).cast("bigint").alias("dist"),
-                         F.lit(None).cast("string").alias("base"), F.lit("").alias("rel"))
+                                                 F.expr(STAYS).alias("place"))
     depth = _jump(links).select("trace_id", "child", F.col("dist").alias("depth"))
     return edges.join(depth, ["trace_id", "child"]).select("trace_id", "child", "parent", "at", "depth")
 
 
 def _cwd_events(calls: DataFrame) -> DataFrame:
-    """Successful chdir/fchdir with the state they leave: (base, rel parts).
-
-    An absolute target starts a new group; relative targets since the last
-    absolute one are concatenated.  Normalising ``base/rel`` later equals
-    normalising step by step, so no sequential fold is needed.
-    """
+    """Successful chdir/fchdir with the ``place`` they leave their process in."""
     ok = calls.where(F.col("call").isin("chdir", "fchdir") & (F.col("ret") == 0) & F.col("arg").isNotNull())
-    ev = ok.select("trace_id", "pid_key", "line_no", "arg",
-                   (F.col("arg").startswith("/") | (F.col("call") == "fchdir")).alias("is_abs"))
-    # group number = running count of absolute targets (chunked, so a busy process is not one task)
-    ev = running_sums(ev, ["trace_id", "pid_key"], "line_no", {"grp": F.col("is_abs").cast("int")})
-    in_grp = Window.partitionBy("trace_id", "pid_key", "grp").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    return ev.select(
-        "trace_id", "pid_key", "line_no",
-        F.struct(
-            F.first(F.when(F.col("is_abs"), F.col("arg"))).over(in_grp).alias("base"),
-            F.array_join(F.collect_list(F.when(~F.col("is_abs"), F.col("arg"))).over(in_grp), "/").alias("rel"),
-        ).alias("state"),
-    )
-
-
-def _apply(state, start):
-    """cwd = normalise(base or start, then the relative parts)."""
-    root = F.coalesce(state["base"], start)
-    return F.when(state.isNull(), paths.normalize(start)).otherwise(
-        paths.normalize(F.concat(root, F.lit("/"), F.coalesce(state["rel"], F.lit("")))))
+    # the target of fchdir is printed as the path of its descriptor, from the root
+    arg = F.when(F.col("call") == "fchdir", F.concat(F.lit("/"), F.col("arg"))).otherwise(F.col("arg"))
+    return running_moves(ok.select("trace_id", "pid_key", "line_no", arg.alias("arg")), ["trace_id", "pid_key"], "line_no")
 
 
 def carry_cwd(events: DataFrame, runs: DataFrame, calls: DataFrame) -> DataFrame:
@@ -247,7 +228,7 @@ def carry_cwd(events: DataFrame, runs: DataFrame, calls: DataFrame) -> DataFrame
     lines = events.select("trace_id", "line_no", "pid", "pid_key").join(
         state_ev, ["trace_id", "pid_key", "line_no"], "left")
     # the per-line state feeds both the clone-time lookup and the result: stored once
-    lines = materialize(last_before(lines, ["trace_id", "pid_key"], "line_no", "state", "before"))
+    lines = materialize(last_before(lines, ["trace_id", "pid_key"], "line_no", "place", "before"))
 
     first_cwd = events.where((F.col("call") == "getcwd") & (F.col("pid_key") == 0) & F.col("arg").isNotNull()).groupBy(
         "trace_id").agg(F.min_by("arg", "line_no").alias("getcwd"))
@@ -258,16 +239,12 @@ def carry_cwd(events: DataFrame, runs: DataFrame, calls: DataFrame) -> DataFrame
     at_clone = without_cycles(edges, events).join(
         lines.select("trace_id", F.col("line_no").alias("at"), F.col("before").alias("ps")), ["trace_id", "at"], "left")
     links = at_clone.select(
-        "trace_id", "child", "anc", F.lit(1).cast("bigint").alias("dist"),
-        F.col("ps.base").alias("base"), F.coalesce(F.col("ps.rel"), F.lit("")).alias("rel"))
-    resolved = _jump(links).join(default, "trace_id", "left").select(
-        "trace_id", F.col("child").alias("pid_key"),
-        F.coalesce("base", "default_cwd").alias("root"), "rel")
-    starts = resolved.select("trace_id", "pid_key", paths.normalize(
-        F.concat(F.col("root"), F.lit("/"), F.col("rel"))).alias("start"))
+        "trace_id", "child", "anc", F.lit(1).cast("bigint").alias("dist"), F.coalesce("ps", F.expr(STAYS)).alias("place"))
+    starts = _jump(links).join(default, "trace_id", "left").select(
+        "trace_id", F.col("child").alias("pid_key"), place_from(F.col("default_cwd"), F.col("place")).alias("start"))
     return lines.join(starts, ["trace_id", "pid_key"], "left").join(default, "trace_id", "left").select(
         "trace_id", "line_no", "pid", "pid_key",
-        _apply(F.col("before"), F.coalesce("start", "default_cwd")).alias("cwd"))
+        place_from(F.coalesce("start", "default_cwd"), F.col("before")).alias("cwd"))
 
 
 def open_kinds(calls: DataFrame, runs: DataFrame) -> DataFrame:
