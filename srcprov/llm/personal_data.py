@@ -13,6 +13,7 @@ whose number is fixed.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from math import exp, log
 from typing import NamedTuple
 
@@ -25,6 +26,8 @@ SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 #: Characters before a span that the context labeler reads.
 CONTEXT = 40
 ROUNDS = 50
+#: Matches whose places are summed up in one go.
+GROUP = 128
 
 
 class Kind(NamedTuple):
@@ -71,21 +74,44 @@ PROPOSED = [
 FEATURES = ("size", "mix", "edge")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
 def find(text: Column, kind: Kind) -> Column:
-    """Matches of a kind's pattern, leftmost first and without overlaps: ``start``, ``end``, ``found``."""
+    """Matches of a kind's pattern, leftmost first and without overlaps: ``start``, ``end``, ``found``.
+
+    A match starts after all text before it.  That sum runs within groups of
+    ``GROUP`` matches and then over the groups, so that no list of matches is copied for
+    each match and a text with very many of them takes linear time.
+    """
     none = F.array().cast("array<struct<start:bigint,end:bigint,found:string>>")
     matches, pieces = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), F.split(text, kind.pattern, -1)
+    zero = F.lit(0).cast("bigint")
+
+    def span(start: Column, end: Column, found: Column) -> Column:
+        return F.struct(start.cast("bigint").alias("start"), end.cast("bigint").alias("end"), found.alias("found"))
 
     def add(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["piece"])
         end = start + F.length(pair["found"])
-        return F.struct(end.cast("bigint").alias("at"), F.concat(acc["all"], F.array(F.struct(
-            start.cast("bigint").alias("start"), end.cast("bigint").alias("end"), pair["found"].alias("found")))).alias("all"))
-
-    placed = F.aggregate(F.arrays_zip(pieces.alias("piece"), matches.alias("found")),
-                         F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("all")),
-                         lambda acc, pair: F.when(pair["found"].isNull(), acc).otherwise(add(acc, pair)),
-                         lambda acc: acc["all"])
+        return F.struct(end.cast("bigint").alias("at"), F.concat(acc["all"], F.array(span(start, end, pair["found"]))).alias("all"))
+
+    def grouped(pairs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(GROUP)), lambda first: F.aggregate(
+            F.slice(pairs, first, F.lit(GROUP)), F.struct(zero.alias("at"), none.alias("all")),
+            lambda acc, pair: F.when(pair["found"].isNull(), acc).otherwise(add(acc, pair))))
+
+    def joined(groups: Column) -> Column:
+        before = F.aggregate(
+            groups, F.struct(zero.alias("at"), F.array().cast("array<bigint>").alias("all")),
+            lambda acc, g: F.struct((acc["at"] + g["at"]).alias("at"), F.concat(acc["all"], F.array(acc["at"])).alias("all")),
+            lambda acc: acc["all"])
+        return F.flatten(F.zip_with(groups, before, lambda g, at: F.transform(
+            g["all"], lambda s: span(s["start"] + at, s["end"] + at, s["found"]))))
+
+    placed = let(let(F.arrays_zip(pieces.alias("piece"), matches.alias("found")), grouped), joined)
     there = text.rlike(kind.pattern)
     return F.when(F.contains(text, F.lit(kind.needs)) & there if kind.needs else there, placed).otherwise(none)
 

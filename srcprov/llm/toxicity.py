@@ -38,7 +38,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int = SAMPLE) -> l
     """At most ``size`` texts of each class, chosen by id alone."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
     picked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(size) for c in (0, 1)]
-    rows = id_and_text(docs).join(F.broadcast(picked[0].unionAll(picked[1])), "doc_id").select("text", "toxic")
+    rows = id_and_text(docs).join(F.broadcast(picked[0].unionAll(picked[1])), "doc_id").orderBy(
+        F.xxhash64("doc_id"), "doc_id", "text")  # training depends on the order
     return [(r.text, r.toxic) for r in rows.collect()]
 
 

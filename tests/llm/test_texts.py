@@ -4,6 +4,7 @@ import os
 import random
 import re
 import struct
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +57,21 @@ def test_personal_data_equals_plain_patterns(spark, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_texts_full_of_numbers_take_linear_time(spark):
+    """A made-up table of figures; cards stand among its first and last numbers."""
+    card = "4111 1111 1111 1111"
+    text = f"x {card}, " + "12, " * 400_000 + card
+    began = time.monotonic()
+    found = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert [(s.kind, s.start, s.end) for s in found.base] == [("card", 2, 21), ("card", len(text) - 19, len(text))]
+    assert time.monotonic() - began < 90
+
+
+def test_toxicity_scores_do_not_depend_on_the_order_of_rows(labelled):
+    models = [toxicity.fit_toxicity(docs, labelled[1]) for docs in (labelled[0], labelled[0].repartition(7))]
+    assert models[0][1] == models[1][1] and (models[0][0] == models[1][0]).all()
+
+
 def test_reliabilities_follow_agreeing_labelers():
     belief = personal_data.reliabilities({("x", "110"): 40, ("x", "111"): 40, ("x", "000"): 100, ("x", "001"): 20})
     assert belief["x", "111"] > 0.9 and belief["x", "110"] > 0.9 and belief["x", "000"] < 0.1
