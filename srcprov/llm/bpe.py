@@ -45,6 +45,8 @@ def byte_letters() -> list[str]:
 class WordEncoder(Memo):
     """Maps a normalised word to its ids (little-endian uint32 bytes) and its decoded text."""
 
+    KEPT = 30_000
+
     def __init__(self, spec: str):
         super().__init__()
         read = json.loads(spec)

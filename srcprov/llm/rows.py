@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from srcprov.session import checkpoint_dir
 
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

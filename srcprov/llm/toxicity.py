@@ -125,9 +125,13 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
     used = np.flatnonzero(learnt[1])
     values = learnt[:, used]
 
+    table = None
+
     def make(texts: list[str]) -> dict:
-        table = np.zeros((2, 1 << BITS), np.float32)
-        table[:, used] = values
+        nonlocal table
+        if table is None:  # once per task
+            table = np.zeros((2, 1 << BITS), np.float32)
+            table[:, used] = values
         return {"score": [float(sigmoid(intercept + score(table, t))) for t in texts]}
 
     return map_text(docs, make, "score double")
