@@ -67,3 +67,17 @@ def neighbours(df: DataFrame, keys: list[str], pos: str, fields: list[str], chun
         .withColumn("__prev", F.coalesce(F.lag(row).over(inside), F.col("__before")))
         .drop("__chunk", "__after", "__before")
     )
+
+
+def running_max(df: DataFrame, keys: list[str], pos: str, value: str, out: str, chunk: Column) -> DataFrame:
+    """Add ``out`` = greatest ``value`` up to this row's ``pos``, rows at the same ``pos`` included.
+
+    ``chunk`` numbers the ranges of ``pos`` and must rise with it, so ``pos`` may have any type that sorts.
+    """
+    base = df.withColumn("__chunk", chunk)
+    summary = base.groupBy(*keys, "__chunk").agg(F.max(value).alias("__top"))
+    before = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "__chunk", F.max("__top").over(before).alias("__carry"))
+    inside = Window.partitionBy(*keys, "__chunk").orderBy(pos).rangeBetween(Window.unboundedPreceding, 0)
+    return base.join(carry, [*keys, "__chunk"]).withColumn(
+        out, F.greatest("__carry", F.max(value).over(inside))).drop("__chunk", "__carry")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from srcprov.operators import diffs as diff_ops
 from srcprov.operators import history as ops
-from srcprov.operators import ingest
+from srcprov.operators import ingest, origins
 from srcprov.sources.registry import load_repos as load_registry
 from srcprov.sources.registry import repo_dim
 from srcprov.session import materialize
@@ -71,6 +71,11 @@ def revision_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return ops.revision_fanout(Tables(spark, folder).file_versions, compact_history(spark, folder))
 
 
+def line_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """The revision that brought in each line of every file's newest version."""
+    return origins.line_origins(Tables(spark, folder).file_versions)
+
+
 def missing_patches(spark: SparkSession, folder: str) -> DataFrame:
     """Changes of each project's main repository that its forks lack."""
     t = Tables(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from srcprov.operators import origins
 from srcprov.operators import trace as ops
 from srcprov.session import materialize
 from srcprov.sources.tables import Tables
@@ -138,6 +139,13 @@ def trace_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.trace_summary(job.runs, job.lines, ops.fork_edges(job.events), job.kinds, job.inputs, job.created)
 
 
+def build_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """Packages and trust of the source files that went into each build."""
+    t = Tables(spark, folder)
+    return origins.build_origins(TraceJob(spark, folder).inputs, t.trace_runs, t.file_versions, t.known_files,
+                                 t.package_origins, t.trust_settings)
+
+
 def write_build_inputs(inputs: DataFrame, out: str) -> None:
     """Store build inputs partitioned by trace, one folder per trace, in path order.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from srcprov.operators import diffs as diff_ops
+from srcprov.operators import materials, origins
 from srcprov.operators import verify as ops
 from srcprov.session import materialize
 from srcprov.sources.registry import parse_trusted as parse_settings
@@ -192,6 +193,23 @@ def drop_base_revision(spark: SparkSession, folder: str) -> DataFrame:
     return ops.base_revisions(t.scan_files, t.file_versions, repo_dim(t.repo_registry))
 
 
+def bill_of_materials(spark: SparkSession, folder: str) -> DataFrame:
+    """Few package versions that explain the known files of each drop."""
+    job = VerifyJob(spark, folder)
+    return materials.bill_of_materials(job.files, job.t.known_files)
+
+
+def missing_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Later upstream revisions of each scanned file that its drop lacks."""
+    job = VerifyJob(spark, folder)
+    ids = job.files.select("scan_file_id", "scan_id", "sha256")
+    exact = ops.exact_matches(job.files, ops.exact_summary(job.files, job.ups)).join(ids, "scan_file_id").select(
+        "scan_file_id", "scan_id", F.col("best_repo").alias("repo_url"), F.col("best_path").alias("path"), "sha256")
+    near = job.verdicts.where("verdict = 'notexact'").select(  # never files with an identical version
+        "scan_file_id", "scan_id", "match_repo", "match_path", "match_sha256")
+    return origins.missing_updates(materialize(exact.union(near)), job.t.file_versions)
+
+
 def _pairs_with_contents(job: VerifyJob):
     pairs = job.verdicts.where(F.col("verdict") == "notexact").select(
         "scan_file_id", "match_repo", "match_revision", "match_path")
