@@ -48,6 +48,22 @@ def test_colliding_keys_chain_and_full_buckets_split(spark):
     assert exact_copies.exact_copies(docs, 20, few).where("kept").count() == 700
 
 
+def test_crowded_keys_split_as_deep_as_they_need(spark):
+    docs = spark.range(500).selectExpr("id doc_id", "cast(id as string) text")
+    index = exact_copies.build_index(docs, capacity=10, key=lambda text: text.cast("bigint"))  # alike but for the last bits
+    assert index.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 10
+    assert index.agg(F.max("depth")).first()[0] > 50
+
+
+def test_copies_are_found_through_the_directory(spark):
+    docs = spark.range(300).selectExpr("id doc_id", "cast(id % 100 as string) text")
+    slots = exact_copies.build_directory(docs, capacity=5)
+    astray = slots.withColumn("bucket", F.when(F.col("slot") % 2 == 0, F.col("bucket")))
+    assert exact_copies.build_index(docs, slots=slots).agg(F.sum("group_size")).first()[0] == 300
+    assert exact_copies.in_buckets(exact_copies.keyed(docs, exact_copies.text_key), astray).join(
+        exact_copies.build_index(docs, slots=slots), ["bucket", "key", "text_sha256"]).count() < 300
+
+
 def test_near_copies_equal_brute_force(spark, odd_docs, no_docs):
     rng = random.Random(1)
     rows = [(r.doc_id if r.doc_id is not None else 99, r.text) for r in odd_docs.collect()]
