@@ -263,8 +263,10 @@ def near_duplicate_groups(contents: DataFrame, distances: DataFrame, limit: int
     key = ["project", "filename"]
     nodes = materialize(contents.select(*key, "sha256").distinct())
     e = distances.where(F.col("distance") <= limit)
-    edges = materialize(e.select(*key, F.col("sha_a").alias("u"), F.col("sha_b").alias("v")).unionByName(
-        e.select(*key, F.col("sha_b").alias("u"), F.col("sha_a").alias("v"))))
+    # both directions from one row, so the all-pairs distances are evaluated once
+    ways = F.array(F.struct(F.col("sha_a").alias("u"), F.col("sha_b").alias("v")),
+                   F.struct(F.col("sha_b").alias("u"), F.col("sha_a").alias("v")))
+    edges = materialize(e.select(*key, F.inline(ways)))
     parents = nodes.select(*key, F.col("sha256").alias("node"), F.col("sha256").alias("parent"))
 
     def step(f: DataFrame) -> DataFrame:
