@@ -1,9 +1,13 @@
 """The trace jobs on one small hand-written build log with known answers."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from srcprov.operators import trace as ops
 from srcprov.plans import trace
+from srcprov.session import checkpoint_dir
 
 # Made up for the test: a build under /b whose top process clones child 101 (an
 # interrupted clone), the child changes into src, reads, creates and renames
@@ -106,3 +110,19 @@ def test_sources_pass_through_intermediate_files_of_other_processes(spark):
     got = ops.output_sources(frame, lives, moves, paths.where("path like '%.c'"), made).collect()
     assert sorted((r.output, r.source) for r in got) == [
         ("/a.o", "/a.c"), ("/bin", "/a.c"), ("/lib.a", "/a.c"), ("/prog", "/a.c"), ("/z.o", "/z.c")]
+
+
+def test_sources_of_many_outputs_are_passed_on_in_little_space(spark):
+    # made up: process 1 reads 1000 files and writes 30, each of three others reads those of the one before and writes 30
+    made = [(p, f"/{p}-{k}.o") for p in range(1, 5) for k in range(30)]
+    opened = [(1, f"/{k}.c") for k in range(1000)] + [(p + 1, f) for p, f in made if p < 4]
+    rows = [(p, "OPEN", f) for p, f in opened] + [(p, "CREATE", f) for p, f in made]
+    kinds = spark.createDataFrame([(1, n, *r) for n, r in enumerate(rows)],
+                                  "trace_id long, line_no long, pid_key long, kind string, path string")
+    lives = kinds.select("trace_id", "line_no", F.lit(0).alias("life"))
+    moves = spark.createDataFrame([], "trace_id long, r long, src string, path string")
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = sum(f.stat().st_size for f in folder.rglob("part-*"))
+    got = ops.output_sources(kinds, lives, moves, kinds.where("path like '%.c'"), kinds.where("kind = 'CREATE'"))
+    assert got.distinct().count() == got.count() == 1000 * len(made)
+    assert sum(f.stat().st_size for f in folder.rglob("part-*")) - before < 8 * got.count()
