@@ -221,7 +221,7 @@ def name_contents(file_versions: DataFrame) -> DataFrame:
     return rows.select("project", "filename", "sha256").distinct().join(d, "sha256")
 
 
-def same_name_distances(contents: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+def same_name_distances(contents: DataFrame, block: int = PAIR_BLOCK, limit: int | None = None) -> DataFrame:
     """All pairs of distinct same-named contents of a project, with their distance.
 
     The output is quadratic per name by definition; to spread it, each
@@ -230,22 +230,29 @@ def same_name_distances(contents: DataFrame, block: int = PAIR_BLOCK) -> DataFra
     key, so a hot name is many tasks.  A content of sub-block b joins as the
     lower side of (b, b..nb-1) and as the upper side of (0..b, b), so each
     cross-block pair meets exactly once and each sub-block meets itself once.
+    With a ``limit``, only pairs at most that far apart become rows.
     """
-    c = contents.select("project", "filename", "sha256", dg.digest_struct(F.col("digest")).alias("d"))
-    size = c.groupBy("project", "filename").agg(F.ceil(F.count("*") / block).cast("int").alias("nb"))
+    digest = dg.digest_struct(F.col("digest")) if limit is None else F.col("digest")
+    c = contents.select("project", "filename", "sha256", digest.alias("d"))
+    size = c.groupBy("project", "filename").agg(F.ceil(F.count("*") / block).cast("int").alias("nb"), F.count("*").alias("n"))
+    size = size.where("n > 1").drop("n")
     c = c.join(size, ["project", "filename"]).withColumn("blk", F.pmod(F.xxhash64("sha256"), F.col("nb")).cast("int"))
     lower = c.select("project", "filename", F.col("sha256").alias("s1"), F.col("d").alias("d1"),
                      F.col("blk").alias("k1"), F.explode(F.sequence("blk", F.col("nb") - 1)).alias("k2"))
     upper = c.select("project", "filename", F.col("sha256").alias("s2"), F.col("d").alias("d2"),
                      F.col("blk").alias("k2"), F.explode(F.sequence(F.lit(0), "blk")).alias("k1"))
-    pairs = lower.join(upper, ["project", "filename", "k1", "k2"]).where(
-        (F.col("k1") < F.col("k2")) | (F.col("s1") < F.col("s2")))
+    if limit is None:
+        pairs = lower.join(upper, ["project", "filename", "k1", "k2"]).withColumn(
+            "distance", dg.struct_distance(F.col("d1"), F.col("d2")))
+    else:
+        pairs = dg.near_in_blocks(lower.withColumnRenamed("d1", "digest"), upper.withColumnRenamed("d2", "digest"), limit)
     a_first = F.col("s1") < F.col("s2")
+    pairs = pairs.where((F.col("k1") < F.col("k2")) | a_first)
     return pairs.select(
         "project", "filename",
         F.when(a_first, F.col("s1")).otherwise(F.col("s2")).alias("sha_a"),
         F.when(a_first, F.col("s2")).otherwise(F.col("s1")).alias("sha_b"),
-        dg.struct_distance(F.col("d1"), F.col("d2")).alias("distance"))
+        "distance")
 
 
 def near_duplicate_groups(contents: DataFrame, distances: DataFrame, limit: int = NEAR_COPY) -> DataFrame:

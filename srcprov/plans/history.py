@@ -181,7 +181,7 @@ def same_name_distances(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Families of near copies per project and file name."""
     contents = materialize(ops.name_contents(Tables(spark, folder).file_versions))
-    return ops.near_duplicate_groups(contents, ops.same_name_distances(contents))
+    return ops.near_duplicate_groups(contents, ops.same_name_distances(contents, limit=ops.NEAR_COPY))
 
 
 # ---- stored outputs -------------------------------------------------------
