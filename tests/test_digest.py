@@ -102,3 +102,13 @@ def test_long_contents_in_pieces_give_the_same_digest(monkeypatch):
     monkeypatch.setattr(tlsh, "CHUNK_BYTES", 1000)
     monkeypatch.setattr(tlsh, "GRID_BYTES", 700)
     assert tlsh.digest_batch(docs) == whole
+
+
+def test_a_long_content_is_not_stepped_alone(monkeypatch):
+    rng = random.Random(9)
+    steps = [np.frombuffer(rng.randbytes(n), np.uint8) for n in (60_000, *[400] * 50)]
+    want = [int(tlsh.checksums([s])[0]) for s in steps]
+    calls, mapped = [], tlsh._mapped
+    monkeypatch.setattr(tlsh, "_mapped", lambda *a: calls.append(1) or mapped(*a))
+    assert tlsh.checksums(steps).tolist() == want
+    assert len(calls) <= 400
