@@ -31,7 +31,7 @@ def segment_diffs(diff_lines: DataFrame) -> DataFrame:
     counted = running_sums(diff_lines, REV, "line_no", {
         "seg": F.col("line").startswith(MARKER).cast("int"),
         "body_idx": _is_body(F.col("line")).cast("int"),
-    })
+    }, rows=diff_lines.count())
     return counted.where(F.col("seg") > 0)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from srcprov.functions.ordered import last_before, neighbours, running_sums
 
+from helpers import rows_of
+
 
 def _frame(spark):
     rng = random.Random(13)
@@ -34,3 +36,12 @@ def test_chunked_scans_equal_plain_windows(spark):
         got = {(r.g, r.pos): tuple(r)[2:] for r in out.select(
             "g", "pos", "run", "prev_s", F.col("__next.v"), F.col("__prev.s"), F.col("__next.pos")).collect()}
         assert got == want, chunk
+
+
+def test_large_inputs_take_more_tasks(spark, monkeypatch):
+    df = _frame(spark)
+    want = rows_of(running_sums(df, ["g"], "pos", {"run": F.col("v")}, chunk=7))
+    monkeypatch.setattr("srcprov.functions.ordered.TASK_ROWS", 10)
+    out = running_sums(df, ["g"], "pos", {"run": F.col("v")}, chunk=7, rows=df.count())
+    assert len({r.task for r in out.withColumn("task", F.spark_partition_id()).collect()}) > 8
+    assert rows_of(out) == want
