@@ -2,10 +2,11 @@
 
 The vocabulary file is a published one with lower-cased words and word ends
 (``</w>``); it is read, never trained.  A text is cut at special tokens,
-normalised, split into words, and each distinct word is merged with a segment
-tree over the ranks of its adjacent pairs: the root holds the lowest rank, the
-walk down takes the leftmost leaf that has it, and a merge updates three leaves.
-A word of n characters costs O(n log n) however long it is.
+normalised, split into words, and each distinct word is merged by the ranks of
+its adjacent pairs.  A short word looks through a list of them; a long one has a
+segment tree: the root holds the lowest rank, the walk down takes the leftmost
+leaf that has it, and a merge updates three leaves.  So a word of n characters
+costs O(n log n) however long it is.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from srcprov.llm.rows import documents, map_text
 
 VOCABULARY = "word_bpe_49k.json"
 NONE = 1 << 60
+#: Words of at most so many pairs are merged by plain search.
+SHORT = 64
 
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -76,6 +79,17 @@ class WordEncoder(Memo):
         if not pairs:
             return ids
         rank = self.rank
+        if pairs <= SHORT:
+            ranks = [rank.get(a << 32 | b, NONE) for a, b in zip(ids, ids[1:])]
+            while ranks and (best := min(ranks)) != NONE:
+                i = ranks.index(best)
+                ids[i:i + 2] = [self.merged[best]]
+                del ranks[i]
+                if i:
+                    ranks[i - 1] = rank.get(ids[i - 1] << 32 | ids[i], NONE)
+                if i < len(ranks):
+                    ranks[i] = rank.get(ids[i] << 32 | ids[i + 1], NONE)
+            return ids
         size = 1 << (pairs - 1).bit_length()
         tree = [NONE] * (2 * size)
         for i in range(pairs):

@@ -37,6 +37,17 @@ PERSONAL = ["a@b.com_x@y.z 1.2.3.4.5.6.7.8 001.2.3.256 0.0.0.0 +1 (222) 333-4444
             "é🎉 a@b.c 4111 1111 1111 1111-", "+" * 3000, "phone: call (415) 555-1234; ssn 123-45-6789", None, ""]
 
 
+def test_short_and_long_words_merge_alike():
+    """Merging by plain search and by the tree give the same ids."""
+    own = bpe.WordEncoder(open(VOCABULARY, encoding="utf-8").read())
+    rng = random.Random(4)
+    words = [bytes(rng.choices(b"etaoinshrdlu", k=n)) for n in (*range(1, 90), *[9] * 300)]
+    short = [own.merge(w) for w in words]
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(bpe, "SHORT", 0)
+        assert [own.merge(w) for w in words] == short
+
+
 def test_personal_data_equals_plain_patterns(spark, no_docs):
     rng = random.Random(5)
     texts = PERSONAL + ["".join(rng.choice("a@.-+1 2()5%🎉") for _ in range(60)) for _ in range(1500)]
