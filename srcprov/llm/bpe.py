@@ -46,54 +46,57 @@ def byte_letters() -> list[str]:
 
 
 class WordEncoder(Memo):
-    """Maps a normalised word to its ids (little-endian uint32 bytes) and its decoded text."""
+    """Maps a normalised word to its ids, as little-endian uint32 bytes."""
 
-    KEPT = 30_000
+    KEPT = 60_000
 
     def __init__(self, spec: str):
         super().__init__()
         read = json.loads(spec)
         vocab = read["model"]["vocab"]
         end = read["model"]["end_of_word_suffix"] or ""
-        self.token = {i: t for t, i in vocab.items()}
         letters = byte_letters()
         self.inner = [vocab[c] for c in letters]
         self.last = [vocab[c + end] for c in letters]
-        self.rank, self.merged = {}, []
+        # for each token the ranks of its merges, by the token that follows
+        self.after, self.merged = {i: {} for i in vocab.values()}, []
         for r, pair in enumerate(read["model"]["merges"]):
             a, b = pair if isinstance(pair, list) else pair.split(" ")
-            self.rank[vocab[a] << 32 | vocab[b]] = r
+            self.after[vocab[a]][vocab[b]] = r
             self.merged.append(vocab[a + b])
         self.special = {t["content"]: t["id"] for t in read["added_tokens"]}
-        self.token |= {i: t for t, i in self.special.items()}
+        self.token = {i: t for t, i in (vocab | self.special).items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
-    def compute(self, word: str) -> tuple[bytes, str]:
+    def compute(self, word: str) -> bytes:
         ids = self.merge(word.encode())
-        return struct.pack(f"<{len(ids)}I", *ids), " ".join(map(self.token.__getitem__, ids))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def merge(self, word: bytes) -> list[int]:
         """Merge the leftmost pair of lowest rank until no pair has a rank."""
-        ids = [self.inner[b] for b in word[:-1]] + [self.last[word[-1]]]
+        ids = list(map(self.inner.__getitem__, word))
+        ids[-1] = self.last[word[-1]]
         pairs = len(ids) - 1
         if not pairs:
             return ids
-        rank = self.rank
+        follow, merged = self.after, self.merged
         if pairs <= SHORT:
-            ranks = [rank.get(a << 32 | b, NONE) for a, b in zip(ids, ids[1:])]
-            while ranks and (best := min(ranks)) != NONE:
+            ranks = [follow[a].get(b, NONE) for a, b in zip(ids, ids[1:])]
+            while (best := min(ranks)) != NONE:
                 i = ranks.index(best)
-                ids[i:i + 2] = [self.merged[best]]
-                del ranks[i]
+                ids[i] = new = merged[best]
+                del ids[i + 1], ranks[i]
                 if i:
-                    ranks[i - 1] = rank.get(ids[i - 1] << 32 | ids[i], NONE)
+                    ranks[i - 1] = follow[ids[i - 1]].get(new, NONE)
                 if i < len(ranks):
-                    ranks[i] = rank.get(ids[i] << 32 | ids[i + 1], NONE)
+                    ranks[i] = follow[new].get(ids[i + 1], NONE)
+                elif not i:
+                    break
             return ids
         size = 1 << (pairs - 1).bit_length()
         tree = [NONE] * (2 * size)
         for i in range(pairs):
-            tree[size + i] = rank.get(ids[i] << 32 | ids[i + 1], NONE)
+            tree[size + i] = follow[ids[i]].get(ids[i + 1], NONE)
         for i in range(size - 1, 0, -1):
             low, other = tree[2 * i], tree[2 * i + 1]
             tree[i] = low if low < other else other
@@ -118,17 +121,17 @@ class WordEncoder(Memo):
                 i += tree[i] != best
             left = i - size
             right = after[left]
-            ids[left], ids[right] = self.merged[best], -1
+            ids[left], ids[right] = merged[best], -1
             follower = after[left] = after[right]
             if right < pairs:
                 put(right, NONE)
             if follower <= pairs:
                 before[follower] = left
-                put(left, rank.get(ids[left] << 32 | ids[follower], NONE))
+                put(left, follow[ids[left]].get(ids[follower], NONE))
             else:
                 put(left, NONE)
             if (previous := before[left]) >= 0:
-                put(previous, rank.get(ids[previous] << 32 | ids[left], NONE))
+                put(previous, follow[ids[previous]].get(ids[left], NONE))
         return [i for i in ids if i >= 0]
 
     def words(self, text: str) -> list[str]:
@@ -147,16 +150,14 @@ class WordEncoder(Memo):
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids as little-endian uint32 bytes, and the text they decode to."""
-        ids, shown = [], []
+        ids = []
         for part in self.cut.split(text) if self.cut else [text]:
             if part in self.special:
                 ids.append(struct.pack("<I", self.special[part]))
-                shown.append(part)
             else:
-                for packed, decoded in map(self.__getitem__, self.words(part)):
-                    ids.append(packed)
-                    shown.append(decoded)
-        return b"".join(ids), " ".join(shown)
+                ids += map(self.__getitem__, self.words(part))
+        packed = b"".join(ids)
+        return packed, " ".join(map(self.token.__getitem__, struct.unpack(f"<{len(packed) // 4}I", packed)))
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -48,6 +48,15 @@ def test_short_and_long_words_merge_alike():
         assert [own.merge(w) for w in words] == short
 
 
+def test_words_of_a_large_corpus_are_merged_once(monkeypatch):
+    """Fifty thousand made-up words come up again before they are forgotten."""
+    own = bpe.WordEncoder(open(VOCABULARY, encoding="utf-8").read())
+    text = " ".join("".join(chr(97 + int(d)) for d in str(i)) for i in range(100_000, 150_000))
+    first = own.encode(text)
+    monkeypatch.setattr(own, "merge", None)
+    assert own.encode(text) == first
+
+
 def test_personal_data_equals_plain_patterns(spark, no_docs):
     rng = random.Random(5)
     texts = PERSONAL + ["".join(rng.choice("a@.-+1 2()5%🎉") for _ in range(60)) for _ in range(1500)]
