@@ -53,13 +53,19 @@ def train(sample: list[tuple[str, int]]) -> tuple[np.ndarray, float]:
     y = np.array([t for _, t in sample], np.float64)
     if len(set(y)) < 2:
         return table, 10.0 * float(np.sign(y.mean() - 0.5)) if len(y) else -10.0
-    held = [presence(t) for t, _ in sample]
     counts = np.zeros((2, 1 << BITS), np.float32)
-    for h, t in zip(held, y.astype(int)):
-        counts[t, h] += 1
-    size = [int((y == c).sum()) for c in (0, 1)]
+    for t, c in sample:
+        counts[int(c), presence(t)] += 1
     known = counts.sum(0) >= SUPPORT
-    held = [h[known[h]] for h in held]
+    used = np.flatnonzero(known)
+    counts, place = counts[:, used], np.cumsum(known, dtype=np.int32) - 1
+    # all texts' n-grams in one array, whose memory goes back to the system at the end
+    held, ends = np.empty(int(counts.sum(dtype=np.float64)), np.int32), [0]
+    for t, _ in sample:
+        found = place[presence(t, known)]
+        ends.append(ends[-1] + len(found))
+        held[ends[-2]:ends[-1]] = found
+    size = [int((y == c).sum()) for c in (0, 1)]
 
     def ratio(clean: int, toxic: int) -> np.ndarray:
         """Log-count ratios without so many texts of each class, which hold the n-gram."""
@@ -68,25 +74,26 @@ def train(sample: list[tuple[str, int]]) -> tuple[np.ndarray, float]:
 
     # a text's own label must not show in its features
     own = [ratio(1, 0), ratio(0, 1)]
-    weights, intercept, pull = table[0], 0.0, np.zeros(len(y))
+    weights, intercept, pull = np.zeros(len(used), np.float32), 0.0, np.zeros(len(y))
     most = [PULL * len(y) / (2 * n) for n in size]
     order = np.random.default_rng(0)
     for _ in range(PASSES):  # coordinate ascent of the dual: one text after the other gets its best pull
         moved = 0.0
         for i in order.permutation(len(y)):
-            c = int(y[i])
-            row, sign = own[c][held[i]], 2 * c - 1
+            c, grams = int(y[i]), held[ends[i]:ends[i + 1]]
+            row, sign = own[c][grams], 2 * c - 1
             row /= float(row @ row) ** 0.5 or 1.0
-            margin = sign * (float(weights[held[i]] @ row) + intercept)
+            margin = sign * (float(weights[grams] @ row) + intercept)
             step = best_pull(margin, pull[i], float(row @ row) + 1, most[c]) - pull[i]
             pull[i] += step
-            weights[held[i]] += sign * step * row
+            weights[grams] += sign * step * row
             intercept += sign * step
             moved = max(moved, abs(step) / most[c])
         if moved < CLOSE:
             break
-    scale = ratio(0, 0) * known
-    return np.stack([weights * scale, scale ** 2]), intercept
+    scale = ratio(0, 0)
+    table[:, used] = weights * scale, scale ** 2
+    return table, intercept
 
 
 def best_pull(margin: float, now: float, square: float, most: float) -> float:

@@ -5,6 +5,7 @@ import random
 import re
 import struct
 import time
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,16 @@ def test_words_of_a_large_corpus_are_merged_once(monkeypatch):
     assert own.encode(text) == first
 
 
+def test_training_memory_follows_the_ngrams_that_count():
+    """A few made-up texts need little more than the table of weights (34 MB) and the counts (34 MB)."""
+    sample = [(f"made up text number {k} " + "rude" * (k % 2), k % 2) for k in range(50)]
+    tracemalloc.start()
+    toxicity.train(sample)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 130e6
+
+
 def test_personal_data_equals_plain_patterns(spark, no_docs):
     rng = random.Random(5)
     texts = PERSONAL + ["".join(rng.choice("a@.-+1 2()5%🎉") for _ in range(60)) for _ in range(1500)]
