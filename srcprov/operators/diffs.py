@@ -9,6 +9,9 @@ per-segment fact is then a plain aggregate.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,12 @@ from srcprov.sources.numstat import changed_paths
 
 MARKER = "diff --git a/"
 REV = ["repo_url", "revision"]
+#: How the lines begin that say what a segment does to its file; the changed lines themselves begin otherwise.
+HEADS = [MARKER, "index ", "deleted file mode", "new file mode", "+++ b/", "@@", "Binary files"]
+
+
+def _is_head(line: Column) -> Column:
+    return reduce(or_, (line.startswith(h) for h in HEADS))
 
 
 def _is_body(line: Column) -> Column:
@@ -26,6 +35,15 @@ def _is_body(line: Column) -> Column:
             & ~line.startswith("+++ ") & ~line.startswith("--- "))
 
 
+def segment_heads(diff_lines: DataFrame) -> DataFrame:
+    """The lines that :func:`summarize_segments` looks at.
+
+    Segments have the same numbers and summaries without the others, which are
+    most of a diff log and need not be sorted for them.
+    """
+    return diff_lines.where(_is_head(F.col("line")))
+
+
 def segment_diffs(diff_lines: DataFrame) -> DataFrame:
     """Every line inside a segment, with its segment number (1, 2, ...)."""
     counted = running_sums(diff_lines, REV, "line_no", {

@@ -31,7 +31,7 @@ def segment_diffs(spark: SparkSession, folder: str) -> DataFrame:
 
 def summarize_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Per-segment path, blob and flags."""
-    return ops.summarize_segments(ops.segment_diffs(Tables(spark, folder).diff_lines))
+    return ops.summarize_segments(ops.segment_diffs(ops.segment_heads(Tables(spark, folder).diff_lines)))
 
 
 def interesting_patches(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,7 +157,8 @@ def merge_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def blob_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Blob id check of every file version."""
     t = Tables(spark, folder)
-    return ops.blob_consistency(t.file_versions, diff_ops.summarize_segments(diff_ops.segment_diffs(t.diff_lines)))
+    segments = diff_ops.segment_diffs(diff_ops.segment_heads(t.diff_lines))
+    return ops.blob_consistency(t.file_versions, diff_ops.summarize_segments(segments))
 
 
 def quarantine_bad_blobs(spark: SparkSession, folder: str, out: str) -> None:

@@ -45,6 +45,16 @@ def test_patch_that_moves_a_line_is_recognised_both_ways(spark):
     assert found == {1: (True, 1), 2: (True, 2), 3: (False, None)}
 
 
+def test_summaries_need_only_the_heads_of_segments(spark):
+    log = ["commit r", "diff --git a/f b/f", "index 1..2 100644", "--- a/f", "+++ b/f", "@@ -1,3 +1,3 @@", "-diff --git a/x b/x",
+           " index 7..8", "+new", "diff --git a/g b/g", "deleted file mode 100644", "index 3..0", "--- a/g", "+++ /dev/null", "-gone"]
+    lines = spark.createDataFrame([("u", "r", i, t) for i, t in enumerate(log)], SCHEMAS["diff_lines"])
+    heads = diffs.segment_heads(lines)
+    assert [r.line_no for r in heads.orderBy("line_no").collect()] == [1, 2, 4, 5, 9, 10, 11]
+    whole, short = (sorted(diffs.summarize_segments(diffs.segment_diffs(d)).collect()) for d in (lines, heads))
+    assert short == whole and [r.path for r in short] == ["f", "g"]
+
+
 def test_ingest_after_compaction_adds_nothing(spark, tmp_path):
     folder, store = str(tmp_path / "tables"), str(tmp_path / "store")
     rows = [version(1, "main", "r1", 1, "f", "same"), version(2, "fork", "x1", 2, "f", "same"),

@@ -45,3 +45,10 @@ def test_large_inputs_take_more_tasks(spark, monkeypatch):
     out = running_sums(df, ["g"], "pos", {"run": F.col("v")}, chunk=7, rows=df.count())
     assert len({r.task for r in out.withColumn("task", F.spark_partition_id()).collect()}) > 8
     assert rows_of(out) == want
+
+
+def test_tasks_stay_small_below_the_number_of_shuffle_partitions(spark, monkeypatch):
+    df = _frame(spark)
+    monkeypatch.setattr("srcprov.functions.ordered.TASK_ROWS", -(-df.count() // 3))
+    out = running_sums(df, ["g"], "pos", {"run": F.col("v")}, chunk=7, rows=df.count())
+    assert len({r.task for r in out.withColumn("task", F.spark_partition_id()).collect()}) == 3
