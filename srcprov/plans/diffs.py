@@ -37,7 +37,7 @@ def summarize_segments(spark: SparkSession, folder: str) -> DataFrame:
 def interesting_patches(spark: SparkSession, folder: str) -> DataFrame:
     """Segments worth fingerprinting."""
     t = Tables(spark, folder)
-    return ops.interesting_patches(ops.summarize_segments(ops.segment_diffs(t.diff_lines)), t.numstat_lines)
+    return ops.interesting_patches(ops.summarize_segments(ops.segment_diffs(ops.segment_heads(t.diff_lines))), t.numstat_lines)
 
 
 def revision_status(spark: SparkSession, folder: str) -> DataFrame:
