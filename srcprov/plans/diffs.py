@@ -43,7 +43,7 @@ def interesting_patches(spark: SparkSession, folder: str) -> DataFrame:
 def revision_status(spark: SparkSession, folder: str) -> DataFrame:
     """content / deleted / empty per revision."""
     t = Tables(spark, folder)
-    kept = ops.interesting_patches(ops.summarize_segments(ops.segment_diffs(t.diff_lines)), t.numstat_lines)
+    kept = ops.interesting_patches(ops.summarize_segments(ops.segment_diffs(ops.segment_heads(t.diff_lines))), t.numstat_lines)
     return ops.revision_status(t.diff_lines, kept)
 
 
