@@ -21,7 +21,8 @@ def _fp(t: Tables, with_digest: bool = False) -> DataFrame:
 
 
 def _status(t: Tables) -> DataFrame:
-    kept = diff_ops.interesting_patches(diff_ops.summarize_segments(diff_ops.segment_diffs(t.diff_lines)), t.numstat_lines)
+    segments = diff_ops.segment_diffs(diff_ops.segment_heads(t.diff_lines))
+    kept = diff_ops.interesting_patches(diff_ops.summarize_segments(segments), t.numstat_lines)
     return diff_ops.revision_status(t.diff_lines, kept)
 
 
