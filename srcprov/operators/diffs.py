@@ -137,8 +137,9 @@ def net_fingerprints(diff_lines: DataFrame, numstat_lines: DataFrame) -> DataFra
     out, as it does in the order-free difference of two files.  Segments that
     change nothing but order or white space give no row.
     """
-    segs = segment_diffs(diff_lines)
-    kept = kept_segments(segment_facts(segs), numstat_lines).select(*REV, "seg", "path")
+    line = F.col("line")
+    kept = kept_segments(summarize_segments(segment_diffs(segment_heads(diff_lines))), numstat_lines).select(*REV, "seg", "path")
+    segs = segment_diffs(diff_lines.where(line.startswith(MARKER) | _is_body(line)))
     text = F.regexp_replace("line", r"\s", "")
     net = segs.where(_is_body(F.col("line"))).groupBy(*REV, "seg", F.substr(text, F.lit(2)).alias("body")).agg(
         F.sum(F.when(text.startswith("+"), 1).otherwise(-1)).alias("delta")).where("delta <> 0")
@@ -155,10 +156,15 @@ def patch_fingerprints(diff_lines: DataFrame, numstat_lines: DataFrame) -> DataF
     ``line_fp`` the lines alone; both are sums of hashes, so one partial
     aggregate per segment computes both and nothing is collected per
     segment.  The kept segments (one narrow row each) are stored once; the
-    diff log is scanned once for them and once for the body lines.
+    diff log is scanned once for them, with only the sign of each body line,
+    and once for the body lines.
     """
-    segs = segment_diffs(diff_lines)
-    kept = materialize(kept_segments(segment_facts(segs), numstat_lines).select(*REV, "seg", "path", "first_body"))
+    line = F.col("line")
+    signs = diff_lines.where(_is_head(line) | _is_body(line)).withColumn(
+        "line", F.when(_is_body(line), F.left(line, F.lit(1))).otherwise(line))
+    facts = segment_facts(segment_diffs(signs))
+    kept = materialize(kept_segments(facts, numstat_lines).select(*REV, "seg", "path", "first_body"))
+    segs = segment_diffs(diff_lines.where(line.startswith(MARKER) | _is_body(line)))
     lines = segs.where(_is_body(F.col("line"))).join(kept.select(*REV, "seg", "first_body"), [*REV, "seg"]).select(
         *REV, "seg", F.regexp_replace("line", r"\s", "").alias("text"),
         (F.col("body_idx") - F.col("first_body")).alias("pos"))
