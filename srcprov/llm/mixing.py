@@ -120,7 +120,7 @@ def mix(docs: DataFrame, targets: dict[str, float], label: str, least: float = 0
 
     Returns ``doc_id``, ``tokens``, ``domains`` (probabilities in the order of
     ``targets``), ``rate`` and ``copies``.  ``rows`` may name other rows to
-    return, with ``doc_id`` and ``text``.  Null and empty texts have no tokens
+    return, with ``doc_id`` and ``text`` or as :func:`~srcprov.llm.rows.whole_rows`.  Null and empty texts have no tokens
     and do not count in the totals; equal texts have equal rates; repeated rows
     count each; an empty table gives an empty result.
     """

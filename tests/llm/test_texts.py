@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from srcprov.llm import bpe, license_rules, licenses, mixing, personal_data, quality, toxicity
-from srcprov.llm.rows import documents
+from srcprov.llm.rows import documents, map_text, whole_rows
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
 
@@ -193,3 +193,12 @@ def test_rare_domains_reach_their_targets(spark, caplog):
     assert abs(rare / (rare + common) - 0.1) < 0.005 and not caplog.records
     mixing.fit_rates(members.where("tokens > 2"), [0.9, 0.1])
     assert "not reached" in caplog.text
+
+
+def test_packed_rows_send_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "one", "en"), (2, None, "de"), (None, "three", None)], "doc_id bigint, text string, lang string")
+    rows = whole_rows(docs)
+    assert rows.columns == ["doc_id"]
+    found = map_text(rows, lambda texts: {"size": [len(t) for t in texts]}, "size int")
+    assert sorted(((tuple(r.doc_id), r.size) for r in found.collect()), key=str) == [
+        ((1, "one", "en"), 3), ((2, None, "de"), 0), ((None, "three", None), 5)]
