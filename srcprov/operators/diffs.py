missing_patches: pick a file's first segment before its patch is hashed

Symptom: patch_fingerprints, which missing_patches builds on, shuffled every finished fingerprint by path only to keep each file's first segment.
Evidence: missing_patches over 0.09 GB wrote 495 MB of shuffle; that last aggregate alone wrote 34 MB and a second join with the kept segments 11 MB.
Fix: The first segment is picked while the rows are still dealt by path, and segments without changed lines are added by a union instead of a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1163 -> 829 s, shuffle 5.78 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 466 -> 273 MB; at 6 GB of input CPU 4002 -> 2732 s, shuffle 33.74 -> 26.75 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 8.42 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 885 -> 1001 s, shuffle 4.87 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 382 -> 268 MB.

@@ -155,25 +155,25 @@ def patch_fingerprints(diff_lines: DataFrame, numstat_lines: DataFrame) -> DataF
     all white space removed.  ``patch_fp`` hashes (position, line) pairs,
     ``line_fp`` the lines alone; both are sums of hashes, so one partial
     aggregate per segment computes both and nothing is collected per
-    segment.  The kept segments (one narrow row each) are stored once; the
-    diff log is scanned once for them, with only the sign of each body line,
-    and once for the body lines.
+    segment.  Of the kept segments of one file in a revision only the first
+    counts, so it is picked (one narrow row each, stored once) before its
+    lines are read; the diff log is scanned once for that, with only the sign
+    of each body line, and once for the body lines.
     """
     line = F.col("line")
     signs = diff_lines.where(_is_head(line) | _is_body(line)).withColumn(
         "line", F.when(_is_body(line), F.left(line, F.lit(1))).otherwise(line))
     facts = segment_facts(segment_diffs(signs))
-    kept = materialize(kept_segments(facts, numstat_lines).select(*REV, "seg", "path", "first_body"))
+    first = kept_segments(facts, numstat_lines).groupBy(*REV, "path").agg(F.min(F.struct("seg", "first_body")).alias("first"))
+    kept = materialize(first.select(*REV, "path", "first.*"))
     segs = segment_diffs(diff_lines.where(line.startswith(MARKER) | _is_body(line)))
-    lines = segs.where(_is_body(F.col("line"))).join(kept.select(*REV, "seg", "first_body"), [*REV, "seg"]).select(
-        *REV, "seg", F.regexp_replace("line", r"\s", "").alias("text"),
+    lines = segs.where(_is_body(F.col("line"))).join(kept, [*REV, "seg"]).select(
+        *REV, "seg", "path", F.regexp_replace("line", r"\s", "").alias("text"),
         (F.col("body_idx") - F.col("first_body")).alias("pos"))
-    parts = lines.groupBy(*REV, "seg").agg(
+    parts = lines.groupBy(*REV, "seg", "path").agg(
         *multiset_parts(F.concat_ws("#", F.col("pos").cast("string"), F.col("text")), prefix="o"),
         *multiset_parts(F.col("text"), prefix="u"))
     # a kept segment without body lines gets the fingerprint of the empty patch
-    fps = kept.join(parts, [*REV, "seg"], "left").select(
-        *REV, "seg", "path", finish("o").alias("patch_fp"), finish("u").alias("line_fp"))
-    return fps.groupBy(*REV, "path").agg(
-        F.min_by(F.struct("patch_fp", "line_fp"), F.col("seg")).alias("f")).select(
-        *REV, "path", "f.patch_fp", "f.line_fp")
+    bare = kept.where(F.col("first_body").isNull()).select(*REV, "seg", "path")
+    return parts.unionByName(bare, allowMissingColumns=True).select(
+        *REV, "path", finish("o").alias("patch_fp"), finish("u").alias("line_fp"))

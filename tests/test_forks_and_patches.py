@@ -1,5 +1,7 @@
 """Changes that forks lack, recorded patches that move lines, repeated store ingest.  All rows are made up."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from srcprov.operators import diffs, history, ingest, trace, verify
@@ -14,6 +16,10 @@ def version(i, repo, revision, seq, path, text, merge=False):
     return (i, repo, "p", revision, seq, merge, path, "100644", f"blob {text}", text.encode(), None, None)
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fork_lacks_changes_it_never_took(spark):
     rows = [version(1, "main", "r1", 1, "f", "one"), version(2, "fork", "r1", 1, "f", "one"),
             version(3, "main", "r2", 2, "f", "two"),  # never taken
@@ -55,6 +61,24 @@ def test_summaries_need_only_the_heads_of_segments(spark):
     assert short == whole and [r.path for r in short] == ["f", "g"]
 
 
+def test_first_segment_of_a_file_gives_its_fingerprint(spark):
+    def part(path, *body):
+        return [f"diff --git a/{path} b/{path}", "index 1..2 100644", f"+++ b/{path}", "@@ -1 +1 @@", *body]
+
+    logs = {"r": part("f", "-old", "+new") + part("f", "+other") + part("empty") + part("g", "+ other"),
+            "once": part("f", "-o l d", "+new") + part("h", "+other")}
+    lines = spark.createDataFrame([("u", r, i, t) for r, log in logs.items() for i, t in enumerate(log)], SCHEMAS["diff_lines"])
+    listed = spark.createDataFrame([("u", r, i, f"1\t1\t{p}") for r in logs for i, p in enumerate(["f", "empty", "g", "h", "f"])],
+                                   SCHEMAS["numstat_lines"])
+    found = diffs.patch_fingerprints(lines, listed)
+    rows = {(r.revision, r.path): (r.patch_fp, r.line_fp) for r in found.collect()}
+    assert found.count() == len(rows) == 5
+    assert rows["r", "f"] == rows["once", "f"] and rows["r", "g"] == rows["once", "h"]
+    assert len(set(rows.values())) == 3 and None not in rows["r", "empty"]
+    # the finished fingerprints are not dealt out once more to find each file's first segment
+    assert "hashpartitioning(repo_url, revision, path" not in re.sub(r"#\d+L?", "", plan(found))
+
+
 def test_ingest_after_compaction_adds_nothing(spark, tmp_path):
     folder, store = str(tmp_path / "tables"), str(tmp_path / "store")
     rows = [version(1, "main", "r1", 1, "f", "same"), version(2, "fork", "x1", 2, "f", "same"),
