@@ -70,12 +70,16 @@ def first_seen(rows: DataFrame) -> DataFrame:
     Order is (is_merge, commit_seq, revision, repo_url); only the first row of
     a key can be a surviving merge row.  The first row per key comes from a
     partial aggregate, so a key held by every fork and revision costs no
-    single-task window.
+    single-task window.  Merge rows are compared with it where it is one itself;
+    all others stay, unless a part of their key is missing.  The rows are
+    stored, since they are read more than once.
     """
+    rows = materialize(rows)
     order = F.struct("is_merge", "commit_seq", "revision", "repo_url")
-    first = rows.groupBy(*HISTORY_KEY).agg(F.min(order).alias("first"))
-    j = rows.join(first, HISTORY_KEY)
-    return j.where(~F.col("is_merge") | (order == F.col("first"))).drop("first")
+    merge = F.coalesce("is_merge", F.lit(True))
+    first = rows.groupBy(*HISTORY_KEY).agg(F.min(order).alias("first")).where(F.coalesce("first.is_merge", F.lit(True)))
+    merges = rows.where(merge).join(first, HISTORY_KEY).where(order == F.col("first")).drop("first")
+    return merges.unionByName(rows.where(~merge).dropna(subset=HISTORY_KEY))
 
 
 def fingerprints(file_versions: DataFrame, numstat_lines: DataFrame, repos: DataFrame,

@@ -128,6 +128,18 @@ def test_tombstones_skip_empty_revisions(spark):
     assert dead == {("r2", "v1"), ("r1", "m1"), ("r3", "m2"), ("r3", "m5")}
 
 
+def test_merge_rows_stay_only_where_they_came_first(spark):
+    rows = [(1, "p", "a", "f", False, 1), (2, "p", "a", "f", False, 2), (3, "p", "a", "f", True, 0),  # a merge of known content
+            (4, "p", "b", "f", True, 5), (5, "p", "b", "f", True, 6), (6, "p", "b", "f", True, 5),  # the first of them came twice
+            (7, "p", "c", "f", None, 1), (8, "p", "c", "f", False, 1), (9, None, "d", "f", False, 1)]
+    dealt = spark.createDataFrame([(*r, "r", "u") for r in rows], "file_id bigint, project string, sha256 string, filepath string, "
+                                  "is_merge boolean, commit_seq bigint, revision string, repo_url string").repartition(3, "revision")
+    kept = ingest.first_seen(dealt)
+    # the rows are not worked out again for each use
+    assert "REPARTITION_BY_NUM" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.file_id for r in kept.collect()) == [1, 2, 4, 6, 7, 8]
+
+
 def test_merge_duplicates_name_first_row(spark):
     rows = spark.createDataFrame([
         (1, "p", "r1", "a", 1, False, "x.c", "h1"),
