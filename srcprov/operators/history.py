missing_patches: join only rows of main repositories and forks

Symptom: The joins that look for changes a fork lacks shuffled the versions and patches of every repository, after a shuffle that only removed repeated versions.
Evidence: missing_patches over 0.01 GB wrote 42 MB of shuffle and used 0.04 GB of disk.
Fix: Each join reads main repositories or forks only, picked by the small registry. Repeated versions are no longer removed first, since they cannot change the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1163 -> 829 s, shuffle 5.78 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 466 -> 273 MB; at 6 GB of input CPU 4002 -> 2732 s, shuffle 33.74 -> 26.75 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 8.42 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 885 -> 1001 s, shuffle 4.87 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 382 -> 268 MB.

@@ -164,28 +164,30 @@ def missing_patches(file_versions: DataFrame, patches: DataFrame, registry: Data
     when it held the file earlier and has, for that path, neither the revision,
     nor the resulting blob, nor an equal patch, at any time.  Each of these is an
     anti join on a key that includes the revision, blob or patch, so a path that
-    every revision touches is spread.
+    every revision touches is spread.  Repeated rows change none of them, and each
+    join reads only the rows of main repositories or of forks.
     """
     repos = registry.where((F.col("kind") == "project") & F.col("repo_url").isNotNull()).groupBy(
         "project", "repo_url").agg(F.min(priority_rank(F.col("priority"))).alias("rank"))
     main = repos.groupBy("project").agg(F.min(F.struct("rank", "repo_url"))["repo_url"].alias("main_repo"))
-    forks = repos.join(main, "project").where("repo_url <> main_repo").select("project", "main_repo", F.col("repo_url").alias("fork"))
-    rows = materialize(file_versions.select(
-        "repo_url", "revision", F.col("filepath").alias("path"), "commit_seq", "blob_id").distinct())
+    forks = materialize(repos.join(main, "project").where("repo_url <> main_repo").select(
+        "project", "main_repo", F.col("repo_url").alias("fork")))
+    rows = materialize(file_versions.select("repo_url", "revision", F.col("filepath").alias("path"), "commit_seq", "blob_id"))
     patches = materialize(patches.select("repo_url", "revision", "path", "patch_fp"))
 
+    def of(role: str, some: DataFrame) -> DataFrame:
+        return some.withColumnRenamed("repo_url", role).join(forks.select(role), role, "left_semi")
+
     key = ["main_repo", "revision", "path"]
-    of_main = rows.withColumnRenamed("repo_url", "main_repo").join(main.select("main_repo").distinct(), "main_repo", "left_semi")
-    recorded = patches.withColumnRenamed("repo_url", "main_repo")
+    of_main, recorded = (of("main_repo", some) for some in (rows, patches))
+    of_fork, taken = (of("fork", some) for some in (rows, patches))
     changes = of_main.groupBy(*key).agg(F.max("commit_seq").alias("at")).join(recorded, key, "left_semi")
-    held = rows.groupBy(F.col("repo_url").alias("fork"), "path").agg(F.min("commit_seq").alias("since")).join(forks, "fork")
+    held = of_fork.groupBy("fork", "path").agg(F.min("commit_seq").alias("since")).join(forks, "fork")
     open_ = changes.join(held, ["main_repo", "path"]).where("since < at").select("project", "fork", *key)
 
-    of_fork = rows.withColumnRenamed("repo_url", "fork")
     open_ = materialize(open_.join(of_fork, ["fork", "path", "revision"], "left_anti"))
     same_blob = open_.join(of_main.select(*key, "blob_id"), key).join(of_fork, ["fork", "path", "blob_id"], "left_semi")
-    same_patch = open_.join(recorded, key).join(
-        patches.withColumnRenamed("repo_url", "fork"), ["fork", "path", "patch_fp"], "left_semi")
+    same_patch = open_.join(recorded, key).join(taken, ["fork", "path", "patch_fp"], "left_semi")
     out = ["project", "fork", *key]
     return open_.join(same_blob.select(*out).unionAll(same_patch.select(*out)), out, "left_anti").select(
         "project", "fork", "main_repo", "revision", "path")

@@ -25,12 +25,15 @@ def test_fork_lacks_changes_it_never_took(spark):
             version(3, "main", "r2", 2, "f", "two"),  # never taken
             version(4, "main", "r3", 3, "f", "three"), version(5, "fork", "x", 9, "f", "three"),  # same blob later
             version(6, "main", "r4", 4, "f", "four"), version(7, "fork", "y", 8, "f", "4"),  # same patch
-            version(8, "main", "r5", 5, "g", "new")]  # the fork never held the file
+            version(8, "main", "r5", 5, "g", "new"),  # the fork never held the file
+            version(9, "elsewhere", "r2", 2, "f", "two")]  # not a registered repository
     patches = [("main", f"r{i}", "g" if i == 5 else "f", f"fp{i}") for i in range(1, 6)] + [("fork", "y", "f", "fp4")]
     found = history.missing_patches(
         spark.createDataFrame(rows + rows[:3], SCHEMAS["file_versions"]),
         spark.createDataFrame(patches, "repo_url string, revision string, path string, patch_fp string"),
         spark.createDataFrame(REGISTRY, SCHEMAS["repo_registry"]))
+    # versions and patches of other repositories are left out before any shuffle
+    assert len(re.findall(r"\[repo_url\], \[(?:main_repo|fork)\], LeftSemi", re.sub(r"#\d+", "", plan(found)))) == 4
     assert [tuple(r) for r in found.collect()] == [("p", "fork", "main", "r2", "f")]
 
 
